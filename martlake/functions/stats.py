@@ -55,24 +55,79 @@ def boxcox_log_likelihood_columns(col: str, lams: list[float]) -> list[Column]:
     return [F.var_pop(boxcox(col, lam)).alias(f"v{i}") for i, lam in enumerate(lams)]
 
 
-def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-5,
-                      lo: float = -5.0, hi: float = 5.0, points: int = 41,
-                      max_rounds: int = 40) -> tuple[float | None, float | None]:
+def _boxcox_llf_local(x, w, lam: float) -> float:
+    import numpy as np
+    n = w.sum()
+    y = np.log(x) if lam == 0 else (np.power(x, lam) - 1.0) / lam
+    mean = (w * y).sum() / n
+    var = (w * (y - mean) ** 2).sum() / n
+    if not np.isfinite(var) or var <= 0:
+        return float("-inf")
+    return float((lam - 1.0) * (w * np.log(x)).sum() - (n / 2.0) * math.log(var))
+
+
+def _maximise(f, lo: float, hi: float, tol: float) -> float:
+    """Grid scan then golden-section search; the bracket widens while the best is at an edge."""
+    for _ in range(20):
+        grid = [lo + (hi - lo) * i / 200 for i in range(201)]
+        vals = [f(v) for v in grid]
+        best = max(range(len(grid)), key=lambda i: vals[i])
+        if best == 0 and lo > -1e3:
+            lo, hi = lo - (hi - lo), hi - (hi - lo) / 2
+            continue
+        if best == len(grid) - 1 and hi < 1e3:
+            lo, hi = lo + (hi - lo) / 2, hi + (hi - lo)
+            continue
+        a, b = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
+        break
+    g = (math.sqrt(5) - 1) / 2
+    c, d = b - g * (b - a), a + g * (b - a)
+    fc, fd = f(c), f(d)
+    while b - a > tol:
+        if fc >= fd:
+            b, d, fd = d, c, fc
+            c = b - g * (b - a)
+            fc = f(c)
+        else:
+            a, c, fc = c, d, fd
+            d = a + g * (b - a)
+            fd = f(d)
+    return (a + b) / 2
+
+
+def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-6,
+                      max_local_values: int = 200_000) -> tuple[float | None, float | None]:
     """Maximum-likelihood Box-Cox λ of a positive column, within ``tol``.
 
-    ``values`` should be a compact (value, weight) table or the raw column; the
-    search runs as a few aggregation passes over it, each evaluating a grid of
-    λ values at once, then narrows the grid around the best point. If the best
-    point sits on the edge of the grid, the grid is widened instead. Only the
-    grid's aggregates (a few dozen numbers) return to the driver. Returns
-    (None, None) for constant or non-positive input.
+    The column is first reduced to (value, count) pairs by a distributed
+    aggregation. When the number of distinct values is at most
+    ``max_local_values`` (checked before anything is moved), only those
+    weighted pairs reach the driver and λ is found by a grid scan plus a
+    golden-section search. Above that bound the search stays on the cluster:
+    each round evaluates a grid of λ values as aggregates in one pass and
+    narrows the grid around the best point. Returns (None, None) for
+    constant or non-positive input.
     """
     base = values.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    stats = base.agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-                     F.sum(F.log("x")).alias("slog")).first()
-    n, mn, mx, slog = stats.n, stats.mn, stats.mx, stats.slog
+    pairs = base.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
+    stats = pairs.agg(F.sum("w").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+                      F.count(F.lit(1)).alias("d")).first()
+    n, mn, mx = stats.n, stats.mn, stats.mx
     if n is None or n < 2 or mn is None or mn <= 0 or mn == mx:
         return None, None
+    if stats.d <= max_local_values:
+        import numpy as np
+        pdf = pairs.toPandas()
+        x, w = pdf["x"].to_numpy(float), pdf["w"].to_numpy(float)
+        lam = _maximise(lambda v: _boxcox_llf_local(x, w, v), -5.0, 5.0, tol)
+        return lam, _boxcox_llf_local(x, w, lam)
+    return _fit_boxcox_distributed(base, n, tol)
+
+
+def _fit_boxcox_distributed(base: DataFrame, n: int, tol: float, lo: float = -5.0,
+                            hi: float = 5.0, points: int = 41,
+                            max_rounds: int = 40) -> tuple[float, float]:
+    slog = base.agg(F.sum(F.log("x"))).first()[0]
 
     def loglik(lams: list[float]) -> list[float]:
         row = base.agg(*boxcox_log_likelihood_columns("x", lams)).first()
@@ -97,6 +152,5 @@ def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-5,
         lo, hi = lams[max(best - 1, 0)], lams[min(best + 1, points - 1)]
         if hi - lo <= tol:
             break
-    # Final golden refinement on the last bracket's midpoint.
     mid = (lo + hi) / 2.0
     return mid, loglik([mid])[0]
