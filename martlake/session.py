@@ -34,3 +34,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         log.warning("spark.checkpoint.dir is not set; lineage is not cut")
         return df
     return df.checkpoint(eager=True)
+
+
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value inside UDFs and pandas functions.
+
+    Python workers then need no installed copy of the package, which suits
+    notebooks and local runs. On a cluster, installing the package on the
+    executors (or ``SparkContext.addPyFile`` of a zip) serves the same purpose.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["martlake"])
