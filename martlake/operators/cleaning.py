@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,9 +26,18 @@ COUNTRY_BOX = {"lat": (-33.75116944, 5.27438888), "lng": (-73.98283055, -34.7931
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Remove rows holding NULL (or NaN in a floating column) in any column.
 
-    Empty strings are values and stay.
+    Empty strings are values and stay. The test is written as one
+    ``IS NOT NULL`` per column (rather than ``na.drop``) so that Parquet
+    scans receive the NOT NULL filters and skip row groups by their statistics.
     """
-    return df.na.drop(how="any")
+    keep = None
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        cond = c.isNotNull()
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cond = cond & ~F.isnan(c)
+        keep = cond if keep is None else keep & cond
+    return df if keep is None else df.filter(keep)
 
 
 def drop_repeats(df: DataFrame) -> DataFrame:
