@@ -62,6 +62,21 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+# Commit logs already read or written by this process, by (root, layer, table).
+# One writer per table is assumed, so a log this process wrote is current.
+_LOG_CACHE: dict[tuple[str, str, str], list] = {}
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a path exists, asked of the Hadoop file system; None if that is unavailable."""
+    try:
+        jvm, jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:  # no JVM gateway (for example a remote session): fall back to reading
+        return None
+
+
 class Lake:
     """A set of layer tables rooted at one shared path (any Hadoop URI)."""
 
@@ -80,11 +95,19 @@ class Lake:
     # ------------------------------------------------------------------- log
     def log(self, layer: str, name: str) -> list:
         """Commit log entries of a table, oldest first (empty if it has none)."""
+        key = (self.root, layer, name)
+        if key in _LOG_CACHE:
+            return list(_LOG_CACHE[key])
+        path = self._log_path(layer, name)
+        if _path_exists(self.spark, path) is False:
+            return []
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(layer, name)).collect()
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()
         except AnalysisException:
             return []
-        return sorted(rows, key=lambda r: r.version)
+        entries = sorted(rows, key=lambda r: r.version)
+        _LOG_CACHE[key] = entries
+        return list(entries)
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.log(layer, name))
@@ -142,6 +165,7 @@ class Lake:
                  dir_columns, schema.json(), int(row_count))
         (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_path(layer, name)))
+        _LOG_CACHE.pop((self.root, layer, name), None)
         if self.register:
             self._register(layer, name, data_dirs, dir_columns, schema)
         return version
