@@ -408,3 +408,64 @@ def segment_predict(metrics: DataFrame, model: SegmentModel) -> DataFrame:
 
 FEATURE_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType())] +
                               [T.StructField(c, T.DoubleType()) for c in FEATURES_Z])
+
+
+# Reference SQL (DuckDB) for the purchase rows and RFM measures, over the silver
+# tables (wrap with ``martlake.operators.star.over_sources`` to run on landed tables).
+RFM_BASE_SQL = """
+SELECT DISTINCT o.order_id, o.order_purchase_timestamp, i.order_item_id, i.product_id, i.price,
+       p.payment_type, p.payment_value, c.customer_unique_id, c.customer_zip_code_prefix,
+       cat.product_category_name_english
+FROM clean_orders o
+JOIN clean_order_items i ON i.order_id = o.order_id
+LEFT JOIN clean_payments p ON p.order_id = o.order_id
+JOIN clean_products pr ON pr.product_id = i.product_id
+JOIN clean_customers c ON c.customer_id = o.customer_id
+JOIN clean_categories cat ON cat.product_category_name = pr.product_category_name
+"""
+RFM_METRICS_SQL = f"""
+SELECT customer_unique_id,
+       CAST(datediff('day', max(order_purchase_timestamp), any_value(anchor)) AS INTEGER) AS recency,
+       count(*) AS frequency, coalesce(sum(payment_value), 0) AS monetary
+FROM ({RFM_BASE_SQL}) b,
+     (SELECT max(order_purchase_timestamp) + 1 AS anchor FROM ({RFM_BASE_SQL})) a
+GROUP BY customer_unique_id
+"""
+RFM_METRICS_ORDER_GRAIN_SQL = f"""
+WITH b AS ({RFM_BASE_SQL}),
+a AS (SELECT max(order_purchase_timestamp) + 1 AS anchor FROM b),
+po AS (SELECT DISTINCT customer_unique_id, order_id FROM b),
+paid AS (SELECT po.customer_unique_id, coalesce(sum(p.payment_value), 0) AS monetary
+         FROM po LEFT JOIN clean_payments p ON p.order_id = po.order_id
+         GROUP BY po.customer_unique_id)
+SELECT b.customer_unique_id,
+       CAST(datediff('day', max(b.order_purchase_timestamp), any_value(a.anchor)) AS INTEGER)
+         AS recency,
+       count(DISTINCT b.order_id) AS frequency, any_value(paid.monetary) AS monetary
+FROM b, a, paid WHERE paid.customer_unique_id = b.customer_unique_id
+GROUP BY b.customer_unique_id
+"""
+OUTLIER_COUNTS_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+q AS (SELECT measure, p5, p95, p5 - 1.5 * (p95 - p5) AS fence_low, p95 + 1.5 * (p95 - p5) AS fence_high
+      FROM (SELECT 'recency' AS measure, quantile_cont(recency, 0.05) AS p5,
+                   quantile_cont(recency, 0.95) AS p95 FROM m
+            UNION ALL SELECT 'frequency', quantile_cont(frequency, 0.05),
+                   quantile_cont(frequency, 0.95) FROM m
+            UNION ALL SELECT 'monetary', quantile_cont(monetary, 0.05),
+                   quantile_cont(monetary, 0.95) FROM m))
+SELECT q.measure, q.p5, q.p95, q.fence_low, q.fence_high,
+       (SELECT count(*) FROM m WHERE
+          CASE q.measure WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency
+                         ELSE monetary END NOT BETWEEN q.fence_low AND q.fence_high) AS outliers
+FROM q
+"""
+OUTLIER_FILTER_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+r AS (SELECT quantile_cont(recency, 0.05) AS p5, quantile_cont(recency, 0.95) AS p95 FROM m),
+k AS (SELECT m.* FROM m, r
+      WHERE recency BETWEEN r.p5 - 1.5 * (r.p95 - r.p5) AND r.p95 + 1.5 * (r.p95 - r.p5)),
+v AS (SELECT quantile_cont(monetary, 0.05) AS p5, quantile_cont(monetary, 0.95) AS p95 FROM k)
+SELECT k.* FROM k, v
+WHERE monetary BETWEEN v.p5 - 1.5 * (v.p95 - v.p5) AND v.p95 + 1.5 * (v.p95 - v.p5)
+"""

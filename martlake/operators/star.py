@@ -256,3 +256,32 @@ JOIN clean_reviews r ON r.order_id = o.order_id
 JOIN dim_date d ON d.full_date = o.order_purchase_timestamp
 WHERE EXISTS (SELECT 1 FROM dim_order dord WHERE dord.order_id = o.order_id)
 """
+
+
+def _silver_sql() -> dict[str, str]:
+    from martlake.operators import cleaning
+    return {
+        "clean_customers": cleaning.CLEAN_CUSTOMERS_SQL,
+        "clean_sellers": cleaning.CLEAN_SELLERS_SQL,
+        "clean_products": cleaning.CLEAN_PRODUCTS_SQL,
+        "clean_order_items": cleaning.CLEAN_ORDER_ITEMS_SQL,
+        "clean_payments": cleaning.CLEAN_PAYMENTS_SQL,
+        "clean_reviews": cleaning.CLEAN_REVIEWS_SQL,
+        "clean_categories": cleaning.CLEAN_CATEGORIES_SQL,
+        "clean_orders": cleaning.CLEAN_ORDERS_SQL,
+        "clean_geolocation": cleaning.CLEAN_GEOLOCATION_SQL,
+    }
+
+
+def over_sources(sql: str) -> str:
+    """``sql`` with every silver table and gold dimension it relies on defined as a CTE
+    over the landed tables, so it runs against the sources alone."""
+    ctes = dict(_silver_sql())
+    ctes.update({"dim_customer": DIM_CUSTOMER_SQL, "dim_seller": DIM_SELLER_SQL,
+                 "dim_review": DIM_REVIEW_SQL, "dim_product": DIM_PRODUCT_SQL,
+                 "dim_order": DIM_ORDER_SQL, "dim_date": DIM_DATE_SQL})
+    body = ",\n".join(f"{name} AS ({text})" for name, text in ctes.items())
+    stripped = sql.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH {body},\n{stripped[4:]}"
+    return f"WITH {body}\n{sql}"

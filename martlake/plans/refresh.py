@@ -255,3 +255,9 @@ def build_and_write(lake: Lake, sources: dict[str, DataFrame], name: str) -> Dat
     table = silver_table(name) if layer == SILVER else name
     _log_report(lake.write(StarFrames(sources)[name], layer, table))
     return lake.read(layer, table)
+
+
+# Reference SQL (DuckDB) over the landed tables: the bronze landing report in full mode.
+BRONZE_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, 'full' AS mode FROM {t}"
+    for t in RELATIONAL_TABLES)

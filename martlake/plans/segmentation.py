@@ -60,7 +60,7 @@ def rfm_from_silver(tables: dict[str, DataFrame]) -> DataFrame:
 def prepare_features(base: DataFrame) -> tuple[DataFrame, DataFrame, dict, DataFrame,
                                                seg.Scaling, DataFrame]:
     """metrics, filtered rows, λ values, transformed rows, scaling and standardised features."""
-    metrics = seg.rfm_metrics(base)
+    metrics = cut_lineage(seg.rfm_metrics(base))
     filtered = cut_lineage(seg.outlier_filter(metrics))
     lambdas = seg.lambdas_of(seg.boxcox_fit(filtered))
     transformed = seg.rfm_transform(filtered, lambdas)

@@ -58,3 +58,13 @@ def cached_query(lake, df: DataFrame, view: str, sql: str, layer: str, name: str
         spark.catalog.uncacheTable(view)
         spark.catalog.dropTempView(view)
     return lake.read(layer, name)
+
+
+# Reference SQL (DuckDB) over the landed tables.
+CATALOG_SQL_SQL = " UNION ALL ".join(
+    f"SELECT 'bronze' AS schema_name, '{t}' AS table_name, count(*) AS n FROM {t}"
+    for t in ("buyers", "sellers", "products", "purchases", "order_items", "payments",
+              "order_reviews", "category_names", "geolocation"))
+TABLE_CACHE_SQL = """
+SELECT seller_id, count(*) AS n, sum(price) AS revenue FROM order_items GROUP BY seller_id
+"""

@@ -28,3 +28,13 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+# Reference SQL (DuckDB) over the landed tables: what the two Parquet queries read back.
+PARQUET_ROUNDTRIP_SQL = "SELECT * FROM order_items"
+PARQUET_PARTITION_WRITE_SQL = """
+WITH p AS (SELECT *, strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month FROM purchases),
+latest AS (SELECT max(purchase_month) AS m FROM p)
+SELECT p.* FROM p, latest
+WHERE p.purchase_month IS DISTINCT FROM latest.m OR p.order_status = 'delivered'
+"""
