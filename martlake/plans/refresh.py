@@ -13,6 +13,8 @@ input, leaves the same rows as one uninterrupted run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,23 @@ GOLD_TABLES = ("dim_customer", "dim_seller", "dim_review", "dim_product", "dim_o
 MART_TABLE = "sales_mart"
 
 
+# Independent tables of one layer are written by this many concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = PARALLEL_WRITES) -> list:
+    """Run independent jobs from several driver threads; results keep the task order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small table writes share the executors instead of queueing one by one.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _log_report(r: WriteReport) -> WriteReport:
     log.info("wrote %s.%s: %d rows, %d columns (%s, version %d)", r.layer, r.table_name,
              r.row_count, r.column_count, r.mode, r.version)
@@ -55,7 +74,9 @@ def reports_frame(spark: SparkSession, reports: list[WriteReport]) -> DataFrame:
 # ----------------------------------------------------------------- bronze
 def bronze_ingest(lake: Lake, sources: dict[str, DataFrame], mode: str = "full") -> list[WriteReport]:
     """Land each source table unchanged in bronze (replace in full, append in incremental mode)."""
-    return [_log_report(lake.write(df, BRONZE, name, mode=mode)) for name, df in sources.items()]
+    return run_concurrently([
+        (lambda n=name, d=df: _log_report(lake.write(d, BRONZE, n, mode=mode)))
+        for name, df in sources.items()])
 
 
 def bronze_report(spark: SparkSession, reports: list[WriteReport]) -> DataFrame:
@@ -75,7 +96,8 @@ def run_silver_job(lake: Lake, rule: str, bronze_table: str) -> WriteReport:
 
 
 def run_silver(lake: Lake) -> list[WriteReport]:
-    return [run_silver_job(lake, rule, src) for rule, src in SILVER_JOBS]
+    return run_concurrently([(lambda r=rule, b=src: run_silver_job(lake, r, b))
+                             for rule, src in SILVER_JOBS])
 
 
 # ------------------------------------------------------------------- gold
@@ -108,7 +130,12 @@ def build_gold_table(lake: Lake, name: str) -> DataFrame:
 
 
 def run_gold(lake: Lake, tables: tuple[str, ...] = GOLD_TABLES) -> list[WriteReport]:
-    return [_log_report(lake.write(build_gold_table(lake, t), GOLD, t)) for t in tables]
+    """Dimensions first (side by side), then the facts, which read the dimensions."""
+    def job(t):
+        return lambda: _log_report(lake.write(build_gold_table(lake, t), GOLD, t))
+    dims = [t for t in tables if t.startswith("dim_")]
+    facts = [t for t in tables if not t.startswith("dim_")]
+    return run_concurrently([job(t) for t in dims]) + run_concurrently([job(t) for t in facts])
 
 
 # --------------------------------------------------------------- platinum
@@ -142,8 +169,7 @@ def enforce_primary_keys_job(lake: Lake, tables: dict[str, DataFrame],
     ``verdict`` ('kept' / 'rejected'); the violation counts are observed
     during that same write, so the table is read and ranked only once.
     """
-    rows = []
-    for table, key in keys.items():
+    def check(table: str, key: str) -> list[tuple]:
         marked = constraints.mark_primary_key(tables[table], key)
         k, rank = F.col(key), F.col("_rank")
         report = lake.write(
@@ -153,8 +179,11 @@ def enforce_primary_keys_job(lake: Lake, tables: dict[str, DataFrame],
                      F.count_if(k.isNotNull() & (rank == 2)).alias("repeated_keys"),
                      F.count_if(k.isNotNull() & (rank > 1)).alias("repeated_rows")])
         m = {name: int(v) for name, v in report.metrics.items()}
-        rows.append((table, "null_key", 1 if m["null_rows"] else 0, m["null_rows"]))
-        rows.append((table, "repeated_key", m["repeated_keys"], m["repeated_rows"]))
+        return [(table, "null_key", 1 if m["null_rows"] else 0, m["null_rows"]),
+                (table, "repeated_key", m["repeated_keys"], m["repeated_rows"])]
+
+    found = run_concurrently([(lambda t=t, k=k: check(t, k)) for t, k in keys.items()])
+    rows = [r for part in found for r in part]
     return lake.spark.createDataFrame(
         rows, "table_name string, violation string, keys_affected bigint, rows_rejected bigint")
 
@@ -167,8 +196,7 @@ def enforce_foreign_keys_job(lake: Lake, tables: dict[str, DataFrame],
     Rows and orphan counts come from one write partitioned by ``verdict``;
     distinct orphan values are counted from the orphaned partition only.
     """
-    rows = []
-    for child, column, parent, parent_column in references:
+    def check(child: str, column: str, parent: str, parent_column: str) -> tuple:
         marked = constraints.mark_foreign_key(tables[child], column, tables[parent], parent_column)
         orphan = F.col("verdict") == "orphaned"
         name = f"{child}_{column}_reference"
@@ -178,8 +206,9 @@ def enforce_foreign_keys_job(lake: Lake, tables: dict[str, DataFrame],
             metrics=[F.count_if(orphan).alias("orphaned")])
         orphan_values = (lake.read(layer, name).filter(F.col("verdict") == "orphaned")
                          .select(column).distinct().count())
-        rows.append((child, column, report.row_count, int(report.metrics["orphaned"]),
-                     orphan_values))
+        return (child, column, report.row_count, int(report.metrics["orphaned"]), orphan_values)
+
+    rows = run_concurrently([(lambda ref=ref: check(*ref)) for ref in references])
     return lake.spark.createDataFrame(
         rows, "child_table string, child_column string, rows_checked bigint, "
               "rows_orphaned bigint, orphan_values bigint")
