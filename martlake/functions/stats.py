@@ -1,11 +1,11 @@
 """Statistics as Spark aggregates: quantiles, skewness, Box-Cox and standardising.
 
-Exact quantiles use Spark's ``percentile`` aggregate (linear interpolation at
-position q·(n−1), as pandas and NumPy do). It is planned with a partial
-aggregation that keeps one (value, count) entry per *distinct* value, so its
-memory grows with the number of distinct values, not with rows; for very large
-high-cardinality columns use the approximate variants (``percentile_approx``
-with a stated rank error), which keep a bounded sketch per group.
+Exact quantiles (linear interpolation at position q·(n−1), as pandas and NumPy
+do) are found by :func:`quantile_values`, which narrows each target rank with
+sketch passes and never gathers a whole column in one task. The
+``exact_quantiles`` aggregate (Spark's ``percentile``) keeps one entry per
+distinct value in a single final buffer; it is kept for per-group use on
+bounded groups. ``approx_quantiles`` gives sketches with a stated rank error.
 """
 
 from __future__ import annotations
@@ -154,3 +154,95 @@ def _fit_boxcox_distributed(base: DataFrame, n: int, tol: float, lo: float = -5.
             break
     mid = (lo + hi) / 2.0
     return mid, loglik([mid])[0]
+
+
+def quantile_values(df: DataFrame, col: str, qs: list[float], local_limit: int = 100_000,
+                    accuracy: int = 10_000, grid: int = 2_000,
+                    max_passes: int = 12) -> list[float | None]:
+    """Exact interpolated quantiles (position q·(n−1), as pandas) of a column, at any size.
+
+    No task ever holds the whole column: each pass is one aggregation that,
+    for every target rank still open, counts the rows inside its current value
+    bracket and below it, and sketches the bracket with ``percentile_approx``
+    (rank error at most 1/``accuracy`` of the bracket). The next bracket is
+    cut from that sketch, so it shrinks about a thousandfold per pass, and
+    the filters prune Parquet row groups by their statistics. Once a bracket
+    holds at most ``local_limit`` rows, or a single value, its (value, count)
+    pairs are read and the exact rank is found. NULLs are ignored; an empty
+    column gives None for every q.
+    """
+    x = F.col(col).cast("double")
+    values = df.select(x.alias("x")).filter(F.col("x").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in qs]
+    targets = sorted({r for q in qs for r in (math.floor(q * (n - 1)),
+                                              min(math.floor(q * (n - 1)) + 1, n - 1))})
+    # Per target rank: [lo, hi] value bracket (None = unbounded), rows below lo, rows inside.
+    state = {r: {"lo": None, "hi": None, "below": 0, "inside": n, "value": None}
+             for r in targets}
+
+    def inside(s) -> Column:
+        cond = F.lit(True)
+        if s["lo"] is not None:
+            cond = cond & (F.col("x") >= s["lo"])
+        if s["hi"] is not None:
+            cond = cond & (F.col("x") <= s["hi"])
+        return cond
+
+    fractions = [i / grid for i in range(grid + 1)]
+    for _ in range(max_passes):
+        open_ranks = [r for r in targets if state[r]["value"] is None
+                      and state[r]["inside"] > local_limit
+                      and not (state[r]["lo"] is not None and state[r]["lo"] == state[r]["hi"])]
+        if not open_ranks:
+            break
+        aggs = []
+        for i, r in enumerate(open_ranks):
+            aggs.append(F.percentile_approx(F.when(inside(state[r]), F.col("x")), fractions,
+                                            accuracy).alias(f"g{i}"))
+        row = values.agg(*aggs).first()
+        new_brackets = {}
+        for i, r in enumerate(open_ranks):
+            s = state[r]
+            sketch = row[f"g{i}"]
+            frac = (r - s["below"]) / max(s["inside"] - 1, 1)
+            slack = 2.0 / accuracy
+            i_lo = max(0, math.floor((frac - slack) * grid))
+            i_hi = min(grid, math.ceil((frac + slack) * grid))
+            new_brackets[r] = (sketch[i_lo], sketch[i_hi])
+        counts = values.agg(*[
+            c for i, r in enumerate(open_ranks) for c in (
+                F.count_if(F.col("x") < new_brackets[r][0]).alias(f"b{i}"),
+                F.count_if(F.col("x").between(*new_brackets[r])).alias(f"m{i}"))]).first()
+        for i, r in enumerate(open_ranks):
+            lo, hi = new_brackets[r]
+            state[r].update(lo=lo, hi=hi, below=int(counts[f"b{i}"]), inside=int(counts[f"m{i}"]))
+
+    pending = [r for r in targets if state[r]["value"] is None]
+    if pending:
+        cond = F.lit(False)
+        for r in pending:
+            cond = cond | inside(state[r])
+        pairs = (values.filter(cond).groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+                 .orderBy("x").collect())
+        for r in pending:
+            s = state[r]
+            seen = s["below"]
+            for p in pairs:
+                if s["lo"] is not None and p.x < s["lo"]:
+                    continue
+                if s["hi"] is not None and p.x > s["hi"]:
+                    break
+                seen += p.c
+                if seen > r:
+                    s["value"] = p.x
+                    break
+    out = []
+    for q in qs:
+        pos = q * (n - 1)
+        r = math.floor(pos)
+        lo_v = state[r]["value"]
+        hi_v = state[min(r + 1, n - 1)]["value"]
+        out.append(lo_v + (pos - r) * (hi_v - lo_v) if pos > r else lo_v)
+    return out

@@ -1,11 +1,10 @@
 """Table profiling: missing values, repeats, cardinality, summary statistics,
 histograms, kernel density and box-plot numbers, for any DataFrame.
 
-Each profile is one or two aggregation passes. Per-column results are built
+Each profile is one or a few aggregation passes. Per-column results are built
 as one wide aggregate row and turned into rows with ``explode`` of an array of
 structs, so k columns cost one scan, not k. Values that later steps depend on
-(bounds, quartiles, bin counts) are scalar subqueries over one aggregate;
-Spark merges scalar subqueries over the same plan and runs it once.
+(bounds, quartiles, bin layouts) are read back as a handful of numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.stats import approx_quantiles, exact_quantiles
+from martlake.functions.stats import approx_quantiles, quantile_values
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -81,20 +80,26 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def profile_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
+
+    Moments come from one aggregation pass; quartiles from the distributed
+    exact quantile search (:func:`martlake.functions.stats.quantile_values`).
+    """
     cols = cols or numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"),
                  F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-                 F.max(x).alias(f"_hi{i}"), exact_quantiles(x, [0.25, 0.5, 0.75]).alias(f"_q{i}")]
+                 F.max(x).alias(f"_hi{i}")]
+    quarts = [quantile_values(df, c, [0.25, 0.5, 0.75]) for c in cols]
     structs = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
         F.col(f"_a{i}").alias("mean"),
         F.when(F.col(f"_n{i}") >= 2, F.col(f"_s{i}")).alias("std"),
-        F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].alias("p25"),
-        F.col(f"_q{i}")[1].alias("p50"), F.col(f"_q{i}")[2].alias("p75"),
+        F.col(f"_lo{i}").alias("min"), F.lit(quarts[i][0]).cast("double").alias("p25"),
+        F.lit(quarts[i][1]).cast("double").alias("p50"),
+        F.lit(quarts[i][2]).cast("double").alias("p75"),
         F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)]
     return df.agg(*aggs).select(_rows(structs)).select("r.*")
 
@@ -125,32 +130,37 @@ def profile_histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     Width h = 2·IQR/n^(1/3); B = min(max_bins, ceil((max − min)/h)), or
     min(max_bins, floor(√n)) when h = 0, or 1 when n < 2. Bin b covers
     [low, high), the last also holding the maximum; empty bins are listed.
+    The bin layout is computed from a few numbers; counting is one grouping.
     """
     x = F.col(col).cast("double")
     values = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    stats = values.agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-                       exact_quantiles("x", [0.25, 0.75]).alias("q"))
-    n = F.col("n").cast("double")
-    h = 2 * (F.col("q")[1] - F.col("q")[0]) / F.pow(n, 1.0 / 3)
-    bins = (F.when(n < 2, F.lit(1))
-            .when(h == 0, F.least(F.lit(max_bins), F.floor(F.sqrt(n))))
-            .otherwise(F.least(F.lit(max_bins), F.ceil((F.col("mx") - F.col("mn")) / h))))
-    shape = stats.select(
-        "n", bins.cast("int").alias("b"),
-        F.when(F.col("mx") == F.col("mn"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mx") == F.col("mn"), F.col("mn") + 0.5).otherwise(F.col("mx")).alias("hi"))
-    shape = shape.filter(F.col("n") > 0)
-    n_s, b_s, lo_s, hi_s = (shape.select(c).scalar() for c in ("n", "b", "lo", "hi"))
-    width = (hi_s - lo_s) / b_s
-    index = F.least(F.floor((F.col("x") - lo_s) / width).cast("int") + 1, b_s)
+    st = values.agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx")).first()
+    n, mn, mx = st.n, st.mn, st.mx
+    spark = df.sparkSession
+    schema = "bin int, low double, high double, count bigint, density double"
+    if not n:
+        return spark.createDataFrame([], schema)
+    q1, q3 = quantile_values(values, "x", [0.25, 0.75])
+    h = 2 * (q3 - q1) / n ** (1.0 / 3)
+    if n < 2:
+        bins = 1
+    elif h == 0:
+        bins = min(max_bins, int(math.floor(math.sqrt(n))))
+    else:
+        bins = min(max_bins, int(math.ceil((mx - mn) / h)))
+    bins = max(bins, 1)
+    lo, hi = (mn - 0.5, mn + 0.5) if mx == mn else (mn, mx)
+    width = (hi - lo) / bins
+    index = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1,
+                    F.lit(bins))
     counts = values.groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = shape.select(F.explode(F.sequence(F.lit(1), F.col("b"))).alias("bin"))
-    low = lo_s + (F.col("bin") - 1) * width
-    high = F.when(F.col("bin") == b_s, hi_s).otherwise(lo_s + F.col("bin") * width)
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    low = F.lit(lo) + (F.col("bin") - 1) * F.lit(width)
+    high = F.when(F.col("bin") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("bin") * F.lit(width))
     return (grid.join(counts, "bin", "left")
             .select("bin", low.alias("low"), high.alias("high"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-            .withColumn("density", F.col("count") / (n_s * (F.col("high") - F.col("low"))))
+            .withColumn("density", F.col("count") / (F.lit(float(n)) * (F.col("high") - F.col("low"))))
             .orderBy("bin"))
 
 
@@ -180,27 +190,34 @@ def profile_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
 
 
 def profile_box_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, and values beyond them."""
+    """Quartiles, whiskers at the furthest values within 1.5 IQR, and values beyond them.
+
+    Quartiles come from the distributed exact quantile search; whiskers and
+    outlier counts from two aggregation passes over all columns at once.
+    """
     cols = cols or numeric_columns(df)
-    quart = df.agg(*[exact_quantiles(c, [0.25, 0.5, 0.75]).alias(f"_q{i}")
-                     for i, c in enumerate(cols)])
-    qs = [quart.select(f"_q{i}").scalar() for i in range(len(cols))]
+    qs = [quantile_values(df, c, [0.25, 0.5, 0.75]) for c in cols]
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        if qs[i][0] is None:
+            aggs += [F.lit(None).cast("double").alias(f"_lw{i}"),
+                     F.lit(None).cast("double").alias(f"_uw{i}")]
+            continue
         iqr = qs[i][2] - qs[i][0]
-        lo_fence, hi_fence = qs[i][0] - 1.5 * iqr, qs[i][2] + 1.5 * iqr
-        aggs += [F.min(F.when(x >= lo_fence, x)).alias(f"_lw{i}"),
-                 F.max(F.when(x <= hi_fence, x)).alias(f"_uw{i}")]
-    whiskers = df.agg(*aggs)
-    lw = [whiskers.select(f"_lw{i}").scalar() for i in range(len(cols))]
-    uw = [whiskers.select(f"_uw{i}").scalar() for i in range(len(cols))]
-    outs = df.agg(*[F.count_if((F.col(c) < lw[i]) | (F.col(c) > uw[i])).alias(f"_o{i}")
-                    for i, c in enumerate(cols)])
+        aggs += [F.min(F.when(x >= qs[i][0] - 1.5 * iqr, x)).alias(f"_lw{i}"),
+                 F.max(F.when(x <= qs[i][2] + 1.5 * iqr, x)).alias(f"_uw{i}")]
+    w = df.agg(*aggs).first()
+    outs = df.agg(*[F.count_if((F.col(c) < w[f"_lw{i}"]) | (F.col(c) > w[f"_uw{i}"]))
+                    .alias(f"_o{i}") for i, c in enumerate(cols)])
+
+    def num(v):
+        return F.lit(v).cast("double")
     structs = [F.struct(
-        F.lit(c).alias("column_name"), qs[i][0].alias("q1"), qs[i][1].alias("median"),
-        qs[i][2].alias("q3"), (qs[i][2] - qs[i][0]).alias("iqr"),
-        lw[i].alias("lower_whisker"), uw[i].alias("upper_whisker"),
+        F.lit(c).alias("column_name"), num(qs[i][0]).alias("q1"), num(qs[i][1]).alias("median"),
+        num(qs[i][2]).alias("q3"),
+        num(None if qs[i][0] is None else qs[i][2] - qs[i][0]).alias("iqr"),
+        num(w[f"_lw{i}"]).alias("lower_whisker"), num(w[f"_uw{i}"]).alias("upper_whisker"),
         F.col(f"_o{i}").alias("outliers")) for i, c in enumerate(cols)]
     return outs.select(_rows(structs)).select("r.*")
 

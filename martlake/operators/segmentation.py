@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.stats import boxcox, exact_quantiles, fit_boxcox_lambda, sample_skewness
+from martlake.functions.stats import boxcox, fit_boxcox_lambda, quantile_values, sample_skewness
 
 MEASURES = ("recency", "frequency", "monetary")
 FEATURES_T = ("recency_t", "frequency_t", "monetary_t")
@@ -93,11 +93,18 @@ def rfm_metrics_order_grain(base: DataFrame, payments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- outliers
 def _fences(df: DataFrame, col: str) -> tuple[Column, Column, Column, Column]:
-    """p5, p95 and the wide fences p5 − 1.5·s, p95 + 1.5·s (s = p95 − p5), as scalars."""
-    q = df.select(exact_quantiles(col, [0.05, 0.95]).alias("q")).scalar()
-    p5, p95 = q[0], q[1]
+    """p5, p95 and the wide fences p5 − 1.5·s, p95 + 1.5·s (s = p95 − p5), as literals.
+
+    The two quantiles are exact and found without gathering the column
+    (:func:`martlake.functions.stats.quantile_values`).
+    """
+    p5, p95 = quantile_values(df, col, [0.05, 0.95])
+    if p5 is None:
+        none = F.lit(None).cast("double")
+        return none, none, none, none
     s = p95 - p5
-    return p5, p95, p5 - 1.5 * s, p95 + 1.5 * s
+    return (F.lit(float(p5)), F.lit(float(p95)), F.lit(float(p5 - 1.5 * s)),
+            F.lit(float(p95 + 1.5 * s)))
 
 
 def outlier_counts(metrics: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:

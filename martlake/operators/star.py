@@ -285,3 +285,37 @@ def over_sources(sql: str) -> str:
     if stripped[:4].upper() == "WITH":
         return f"WITH {body},\n{stripped[4:]}"
     return f"WITH {body}\n{sql}"
+
+
+def category_monthly_revenue(orders: DataFrame, items: DataFrame,
+                             dim_products: DataFrame) -> DataFrame:
+    """Item revenue and freight per English category and purchase month.
+
+    From cleaned orders and item lines (each line once, so sums are not
+    inflated by payments or reviews) and the product dimension's category
+    names. Rows: product_category_name_english, purchase_month ('YYYY-MM'),
+    orders (distinct), item_lines, revenue (sum of price), freight (sum of
+    freight_value). The distinct order count is planned as a partial
+    aggregation by (category, month, order), so no group gathers its orders
+    in one task.
+    """
+    cats = dim_products.select("product_id", "product_category_name_english").distinct()
+    lines = (items.select("order_id", "product_id", "price", "freight_value")
+             .join(orders.select("order_id", F.date_format("order_purchase_timestamp", "yyyy-MM")
+                                 .alias("purchase_month")), "order_id")
+             .join(cats, "product_id"))
+    return lines.groupBy("product_category_name_english", "purchase_month").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("item_lines"),
+        F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = """
+SELECT c.product_category_name_english, strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       count(DISTINCT i.order_id) AS orders, count(*) AS item_lines, sum(i.price) AS revenue,
+       sum(i.freight_value) AS freight
+FROM clean_order_items i
+JOIN clean_orders o ON o.order_id = i.order_id
+JOIN (SELECT DISTINCT product_id, product_category_name_english FROM dim_product) c
+  ON c.product_id = i.product_id
+GROUP BY 1, 2
+"""

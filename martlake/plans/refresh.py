@@ -266,6 +266,9 @@ class StarFrames:
             return build(s["clean_orders"], s["clean_order_items"], s["clean_payments"],
                          s["clean_reviews"], s["dim_order"], s["dim_product"],
                          s["dim_customer"], s["dim_seller"], s["dim_date"])
+        if name == "category_monthly_revenue":
+            return star.category_monthly_revenue(s["clean_orders"], s["clean_order_items"],
+                                                 s["dim_product"])
         if name == "sales_mart":
             return star.sales_mart(s["fact_sales"], s["dim_order"], s["dim_product"],
                                    s["dim_customer"], s["dim_seller"], s["dim_date"])
@@ -274,7 +277,7 @@ class StarFrames:
 
 LAYER_OF = {**{r: SILVER for r in cleaning.RULES},
             **{t: GOLD for t in GOLD_TABLES + ("fact_sales_single_payment",)},
-            MART_TABLE: PLATINUM}
+            MART_TABLE: PLATINUM, "category_monthly_revenue": PLATINUM}
 
 
 def build_and_write(lake: Lake, sources: dict[str, DataFrame], name: str) -> DataFrame:
