@@ -181,3 +181,25 @@ def test_source_quality_counts(spark, folder):
         assert got[name].duplicate_rows == n - d
         assert got[name].rows_with_null == tables[name].count() - \
             tables[name].dropna(how="any").count()
+
+
+def test_exact_quantiles_match_numpy_through_refinement(spark):
+    from martlake.functions.stats import quantile_values
+    rng = np.random.default_rng(1)
+    x = np.concatenate([rng.lognormal(3, 1, 3000), np.full(2000, 7.0), rng.integers(0, 50, 500)])
+    df = spark.createDataFrame([(float(v),) for v in x] + [(None,)], "v double")
+    qs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    exp = np.percentile(x, [q * 100 for q in qs])
+    for limit in (100_000, 200, 20):
+        got = quantile_values(df, "v", qs, local_limit=limit, accuracy=100, grid=200)
+        assert np.allclose(got, exp, rtol=0, atol=1e-12)
+    assert quantile_values(df.limit(0), "v", [0.5]) == [None]
+
+
+def test_category_monthly_revenue_matches_sql(spark):
+    from martlake.operators import star
+    from martlake.plans.refresh import StarFrames
+    from tests.conftest import sf
+    frames = StarFrames(read_sources(spark, sf(), RELATIONAL_TABLES))
+    cols, exp = sql_rows(duck(sf()), star.over_sources(star.CATEGORY_MONTHLY_REVENUE_SQL))
+    assert_same_rows(frames["category_monthly_revenue"], exp, cols)
