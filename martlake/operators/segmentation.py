@@ -293,12 +293,13 @@ def _silhouette_of(sums: DataFrame, query_labels: np.ndarray) -> DataFrame:
 
 
 def silhouette(labelled: DataFrame, sample_size: int | None = None, seed: int = 42,
-               block_points: int = 10_000) -> DataFrame:
+               block_points: int = 50_000) -> DataFrame:
     """Mean Euclidean silhouette; exact by default, or over a bounded random sample.
 
     ``labelled`` has customer_unique_id, label and the three standardised
     features. Exact mode scores every point, ``block_points`` queries per pass
-    over the data (one pass when n ≤ block_points). Sample mode scores a
+    over the data (one pass when n ≤ block_points; a block of 50,000 points is
+    1.2 MB shipped with the task). Sample mode scores a
     uniform sample of min(n, sample_size) points, each against all n points.
     Returns one row: silhouette, points.
     """

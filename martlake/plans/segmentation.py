@@ -83,7 +83,8 @@ def run_segmentation(base: DataFrame, k: int = 4, seed: int = 22,
     km, labels = fit_segments(features, k, seed)
     labels = cut_lineage(labels)
     inertia = float(labels.agg(F.sum("sq_distance")).first()[0] or 0.0)
-    labelled = features.join(labels.select("customer_unique_id", "label"), "customer_unique_id")
+    labelled = cut_lineage(features.join(labels.select("customer_unique_id", "label"),
+                                         "customer_unique_id"))
     sil = seg.silhouette(labelled, sample_size=silhouette_sample).first().silhouette
     profile = seg.segment_profile(filtered, labels)
     names = name_map or seg.default_segment_names(profile.collect())
