@@ -38,4 +38,4 @@ def test_reports_aggregate_map_side_and_prune_columns(spark):
 
 def test_fact_joins_on_order_share_one_partitioning(frames):
     plan = plan_text(frames["fact_sales"])
-    assert "Generate explode" in plan and "WindowGroupLimit" in plan
+    assert "Generate" in plan and "explode(" in plan and "WindowGroupLimit" in plan
