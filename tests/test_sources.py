@@ -41,7 +41,8 @@ def test_zip_prefix_loses_leading_zero(spark, scratch_dir):
 
 
 def _png(width, height, rgb_rows, color=2, filter_type=0):
-    raw = b"".join(bytes([filter_type]) + bytes(r) for r in rgb_rows)
+    kinds = filter_type if isinstance(filter_type, list) else [filter_type] * len(rgb_rows)
+    raw = b"".join(bytes([k]) + bytes(r) for k, r in zip(kinds, rgb_rows))
 
     def chunk(kind, body):
         return struct.pack(">I", len(body)) + kind + body + struct.pack(
@@ -66,19 +67,23 @@ def test_png_decode_bgr_and_corrupt(spark):
     assert (b.height, b.width, b.n_channels, b.mode, bytes(b.data)) == (-1, -1, -1, -1, b"")
 
 
-@pytest.mark.parametrize("filter_type", [1, 2, 3, 4])
+@pytest.mark.parametrize("filter_type", [1, 2, 3, 4, "mixed"])
 def test_png_filters_round_trip(filter_type):
     # Filtered rows built here by the PNG filter definitions, then decoded.
-    w, h, bpp = 3, 3, 3
-    pix = [[(x * 40 + y * 7 + c * 3) % 256 for x in range(w) for c in range(bpp)] for y in range(h)]
+    w, h, bpp = 7, 5, 3
+    pix = [[(x * 40 + y * 7 + c * 3 + x * y * 11) % 256 for x in range(w) for c in range(bpp)]
+           for y in range(h)]
+    kinds = [y % 5 for y in range(h)] if filter_type == "mixed" else [filter_type] * h
     rows, prior = [], [0] * (w * bpp)
-    for line in pix:
+    for line, filter_type in zip(pix, kinds):
         out = []
         for i, v in enumerate(line):
             a = line[i - bpp] if i >= bpp else 0
             b = prior[i]
             c = prior[i - bpp] if i >= bpp else 0
-            if filter_type == 1:
+            if filter_type == 0:
+                pred = 0
+            elif filter_type == 1:
                 pred = a
             elif filter_type == 2:
                 pred = b
@@ -91,9 +96,9 @@ def test_png_filters_round_trip(filter_type):
             out.append((v - pred) % 256)
         rows.append(out)
         prior = line
-    hgt, wid, ch, mode, data = images.decode_png(_png(w, h, rows, filter_type=filter_type))
+    hgt, wid, ch, mode, data = images.decode_png(_png(w, h, rows, filter_type=kinds))
     expect = bytes(v for line in pix for x in range(w) for v in reversed(line[x * 3:x * 3 + 3]))
-    assert (hgt, wid, ch, mode) == (3, 3, 3, 16) and data == expect
+    assert (hgt, wid, ch, mode) == (h, w, 3, 16) and data == expect
 
 
 def test_jdbc_replace_scan_and_query(spark):
