@@ -61,13 +61,19 @@ def profile_duplicates(df: DataFrame) -> DataFrame:
 def profile_cardinality(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct present values per column, most varied first.
 
-    ``approx=True`` uses HyperLogLog++ sketches (relative standard deviation
-    ``rsd``), which merge in fixed memory and need no Expand or extra shuffle.
+    Exact counts are one aggregation of ``count_distinct`` per column. With
+    ``approx=True`` the columns are unpivoted to (column, value) and one
+    HyperLogLog++ sketch (relative standard deviation ``rsd``) is kept per
+    column; sketches merge map-side in fixed memory, whatever the row count.
     """
     if approx:
-        aggs = [F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
-    else:
-        aggs = [F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(df.columns)]
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in df.columns])).alias("p")).select("p.*")
+        counts = pairs.groupBy("column_name").agg(
+            F.approx_count_distinct("value", rsd).cast("long").alias("distinct_count"))
+        return counts.orderBy(F.desc("distinct_count"), "column_name")
+    aggs = [F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(df.columns)]
     structs = [F.struct(F.lit(c).alias("column_name"),
                         F.col(f"_d{i}").cast("long").alias("distinct_count"))
                for i, c in enumerate(df.columns)]

@@ -101,19 +101,32 @@ def text_tokenize(labels: DataFrame) -> DataFrame:
     return tok.transform(labels).select("score", "cleaned_comment", "words")
 
 
-def _sparse_parts(vec: str, source_indices: Column | None = None) -> tuple[Column, Column]:
-    dense = vector_to_array(F.col(vec))
-    idx = source_indices if source_indices is not None else F.filter(
-        F.sequence(F.lit(0), F.size(dense) - 1), lambda i: dense[i] != 0)
-    return idx, F.transform(idx, lambda i: dense[i])
+def _nonzero_entries(df: DataFrame, keep: list[str], count_vec: str,
+                     weight_vec: str | None = None) -> DataFrame:
+    """Non-zero buckets of a hashed count vector as ascending index / value arrays.
+
+    Each vector is turned into a dense array once per row and zipped with its
+    positions; the non-zero entries are kept in one pass, so the array
+    conversion never runs inside the per-element lambda.
+    """
+    dense = [vector_to_array(F.col(count_vec)).alias("c")]
+    if weight_vec is not None:
+        dense.append(vector_to_array(F.col(weight_vec)).alias("w"))
+    size = F.size(vector_to_array(F.col(count_vec)))
+    zipped = df.select(*keep, F.arrays_zip(F.sequence(F.lit(0), size - 1).alias("i"), *dense)
+                       .alias("_z"))
+    nonzero = zipped.select(*keep, F.filter("_z", lambda e: e["c"] != 0).alias("_nz"))
+    out = [F.transform("_nz", lambda e: e["i"]).alias("indices"),
+           F.transform("_nz", lambda e: e["c"]).alias("counts")]
+    if weight_vec is not None:
+        out[1] = F.transform("_nz", lambda e: e["w"]).alias("weights")
+    return nonzero.select(*keep, *out)
 
 
 def text_hashing_tf(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Word counts in ``num_features`` hashed buckets (MurmurHash3, seed 42), as index/count arrays."""
     tf = HashingTF(inputCol="words", outputCol="_tf", numFeatures=num_features)
-    idx, counts = _sparse_parts("_tf")
-    return tf.transform(tokenized).select("score", "cleaned_comment", idx.alias("indices"),
-                                          counts.alias("counts"))
+    return _nonzero_entries(tf.transform(tokenized), ["score", "cleaned_comment"], "_tf")
 
 
 def text_tfidf(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -121,10 +134,7 @@ def text_tfidf(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFr
     tf = HashingTF(inputCol="words", outputCol="_tf", numFeatures=num_features)
     counted = tf.transform(tokenized)
     weighted = IDF(inputCol="_tf", outputCol="_w").fit(counted).transform(counted)
-    idx, _ = _sparse_parts("_tf")
-    _, weights = _sparse_parts("_w", idx)
-    return weighted.select("score", "cleaned_comment", idx.alias("indices"),
-                           weights.alias("weights"))
+    return _nonzero_entries(weighted, ["score", "cleaned_comment"], "_tf", "_w")
 
 
 def label_index(labels: DataFrame) -> DataFrame:
