@@ -180,7 +180,7 @@ def purchase_dates(orders: DataFrame) -> DataFrame:
     return clean(orders, "purchase_dates")
 
 
-# Reference SQL (DuckDB dialect) for the cleaners, over the landed tables.
+# Expected-result SQL (DuckDB dialect) for the cleaners, over the landed tables.
 # DuckDB rounds binary doubles, so cents are rounded on the shortest decimal text.
 _ROUND2 = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE)"
 

@@ -256,7 +256,7 @@ def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_quality(n, d) for n, d in tables.items()])
 
 
-# Reference SQL (DuckDB) over the landed order_items table.
+# Expected-result SQL (DuckDB) over the landed order_items table.
 PROFILE_NULLS_SQL = """
 WITH m AS (
  SELECT unnest(['order_id','order_item_id','product_id','seller_id','shipping_limit_date',

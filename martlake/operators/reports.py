@@ -146,7 +146,7 @@ def sample_rows(df: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
             .orderBy("_key", *cols).limit(n).drop("_key"))
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected-result SQL (DuckDB) over the landed tables.
 ORDER_SUMMARY_SQL = """
 SELECT count(*) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
        min(order_purchase_timestamp) AS first_order_date,

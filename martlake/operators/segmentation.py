@@ -418,7 +418,7 @@ FEATURE_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType(
                               [T.StructField(c, T.DoubleType()) for c in FEATURES_Z])
 
 
-# Reference SQL (DuckDB) for the purchase rows and RFM measures, over the silver
+# Expected-result SQL (DuckDB) for the purchase rows and RFM measures, over the silver
 # tables (wrap with ``martlake.operators.star.over_sources`` to run on landed tables).
 RFM_BASE_SQL = """
 SELECT DISTINCT o.order_id, o.order_purchase_timestamp, i.order_item_id, i.product_id, i.price,

@@ -189,7 +189,7 @@ def sales_mart(fact: DataFrame, dim_orders: DataFrame, dim_products: DataFrame,
             .select(*MART_COLUMNS))
 
 
-# Reference SQL (DuckDB) for the dimensions, over the silver tables registered
+# Expected-result SQL (DuckDB) for the dimensions, over the silver tables registered
 # under their rule names (clean_customers, clean_geolocation, ...).
 DIM_SELLER_SQL = "SELECT seller_id, seller_zip_code_prefix FROM clean_sellers"
 DIM_REVIEW_SQL = "SELECT review_id, review_score FROM clean_reviews"

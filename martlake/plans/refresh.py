@@ -166,15 +166,15 @@ def enforce_primary_keys_job(lake: Lake, tables: dict[str, DataFrame],
     """Split each keyed table into kept and rejected rows, written once, and report violations.
 
     The rows of one table are written in a single pass, partitioned by
-    ``verdict`` ('kept' / 'rejected'); the violation counts are observed
+    ``outcome`` ('kept' / 'rejected'); the violation counts are observed
     during that same write, so the table is read and ranked only once.
     """
     def check(table: str, key: str) -> list[tuple]:
         marked = constraints.mark_primary_key(tables[table], key)
         k, rank = F.col(key), F.col("_rank")
         report = lake.write(
-            marked.select(*tables[table].columns, "_rank", F.col("_verdict").alias("verdict")),
-            layer, f"{table}_primary_key", partition_by=["verdict"], helper_columns=["_rank"],
+            marked.select(*tables[table].columns, "_rank", F.col("_outcome").alias("outcome")),
+            layer, f"{table}_primary_key", partition_by=["outcome"], helper_columns=["_rank"],
             metrics=[F.count_if(k.isNull()).alias("null_rows"),
                      F.count_if(k.isNotNull() & (rank == 2)).alias("repeated_keys"),
                      F.count_if(k.isNotNull() & (rank > 1)).alias("repeated_rows")])
@@ -193,18 +193,18 @@ def enforce_foreign_keys_job(lake: Lake, tables: dict[str, DataFrame],
                              layer: str = "quarantine") -> DataFrame:
     """Split each child table into kept and orphaned rows per reference, and report counts.
 
-    Rows and orphan counts come from one write partitioned by ``verdict``;
+    Rows and orphan counts come from one write partitioned by ``outcome``;
     distinct orphan values are counted from the orphaned partition only.
     """
     def check(child: str, column: str, parent: str, parent_column: str) -> tuple:
         marked = constraints.mark_foreign_key(tables[child], column, tables[parent], parent_column)
-        orphan = F.col("verdict") == "orphaned"
+        orphan = F.col("outcome") == "orphaned"
         name = f"{child}_{column}_reference"
         report = lake.write(
-            marked.select(*tables[child].columns, F.col("_verdict").alias("verdict")),
-            layer, name, partition_by=["verdict"],
+            marked.select(*tables[child].columns, F.col("_outcome").alias("outcome")),
+            layer, name, partition_by=["outcome"],
             metrics=[F.count_if(orphan).alias("orphaned")])
-        orphan_values = (lake.read(layer, name).filter(F.col("verdict") == "orphaned")
+        orphan_values = (lake.read(layer, name).filter(F.col("outcome") == "orphaned")
                          .select(column).distinct().count())
         return (child, column, report.row_count, int(report.metrics["orphaned"]), orphan_values)
 
@@ -289,7 +289,7 @@ def build_and_write(lake: Lake, sources: dict[str, DataFrame], name: str) -> Dat
     return lake.read(layer, table)
 
 
-# Reference SQL (DuckDB) over the landed tables: the bronze landing report in full mode.
+# Expected-result SQL (DuckDB) over the landed tables: the bronze landing report in full mode.
 BRONZE_INGEST_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, 'full' AS mode FROM {t}"
     for t in RELATIONAL_TABLES)

@@ -60,7 +60,7 @@ def cached_query(lake, df: DataFrame, view: str, sql: str, layer: str, name: str
     return lake.read(layer, name)
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected-result SQL (DuckDB) over the landed tables.
 CATALOG_SQL_SQL = " UNION ALL ".join(
     f"SELECT 'bronze' AS schema_name, '{t}' AS table_name, count(*) AS n FROM {t}"
     for t in ("buyers", "sellers", "products", "purchases", "order_items", "payments",

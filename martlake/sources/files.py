@@ -30,7 +30,7 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-# Reference SQL (DuckDB) over the landed tables: what the two Parquet queries read back.
+# Expected-result SQL (DuckDB) over the landed tables: what the two Parquet queries read back.
 PARQUET_ROUNDTRIP_SQL = "SELECT * FROM order_items"
 PARQUET_PARTITION_WRITE_SQL = """
 WITH p AS (SELECT *, strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month FROM purchases),

@@ -286,7 +286,7 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS " + " UNION ALL ".join(parts))
 
 
-# Reference SQL (DuckDB) over the landed tables: what the layer-table queries read back.
+# Expected-result SQL (DuckDB) over the landed tables: what the layer-table queries read back.
 TABLE_WRITE_FULL_SQL = "SELECT * FROM buyers"
 TABLE_WRITE_APPEND_SQL = "SELECT * FROM purchases UNION ALL SELECT * FROM purchases"
 TABLE_SCAN_SQL = "SELECT * FROM purchases"
