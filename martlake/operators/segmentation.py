@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions.stats import boxcox, fit_boxcox_lambda, quantile_values, sample_skewness
+from martlake.session import run_concurrently
 
 MEASURES = ("recency", "frequency", "monetary")
 FEATURES_T = ("recency_t", "frequency_t", "monetary_t")
@@ -211,15 +212,19 @@ def fit_kmeans(features: DataFrame, k: int, seed: int, max_iter: int = 100,
 
 
 def kmeans_elbow(features: DataFrame, ks: range = range(1, 11), seed: int = 42) -> DataFrame:
-    """Within-cluster sum of squares per k. k = 1 is n·Σ population variances, by aggregate."""
-    rows = []
-    for k in ks:
+    """Within-cluster sum of squares per k. k = 1 is n·Σ population variances, by aggregate.
+
+    The fits for different k are independent and run as concurrent Spark jobs
+    over the same (checkpointed) features.
+    """
+    def fit(k: int):
         if k == 1:
             r = features.agg(F.count(F.lit(1)).alias("n"),
                              *[F.var_pop(c).alias(c) for c in FEATURES_Z]).first()
-            rows.append((1, float(r.n * sum((r[c] or 0.0) for c in FEATURES_Z))))
-        else:
-            rows.append((k, float(fit_kmeans(features, k, seed).summary.trainingCost)))
+            return 1, float(r.n * sum((r[c] or 0.0) for c in FEATURES_Z))
+        return k, float(fit_kmeans(features, k, seed).summary.trainingCost)
+
+    rows = run_concurrently([(lambda k=k: fit(k)) for k in ks])
     return features.sparkSession.createDataFrame(rows, "k int, sse double")
 
 

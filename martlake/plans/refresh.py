@@ -13,13 +13,12 @@ input, leaves the same rows as one uninterrupted run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import cleaning, constraints, star
+from martlake.session import run_concurrently
 from martlake.sources.lake import Lake, WriteReport
 from martlake.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, RELATIONAL_TABLES
 
@@ -41,23 +40,6 @@ GOLD_TABLES = ("dim_customer", "dim_seller", "dim_review", "dim_product", "dim_o
 MART_TABLE = "sales_mart"
 
 
-# Independent tables of one layer are written by this many concurrent Spark jobs.
-PARALLEL_WRITES = 4
-
-
-def run_concurrently(tasks: list[Callable[[], object]], workers: int = PARALLEL_WRITES) -> list:
-    """Run independent jobs from several driver threads; results keep the task order.
-
-    Spark schedules jobs submitted from different threads side by side, so
-    many small table writes share the executors instead of queueing one by one.
-    """
-    if workers <= 1 or len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def _log_report(r: WriteReport) -> WriteReport:
     log.info("wrote %s.%s: %d rows, %d columns (%s, version %d)", r.layer, r.table_name,
              r.row_count, r.column_count, r.mode, r.version)

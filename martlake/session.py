@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -48,3 +50,17 @@ def ship_code_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["martlake"])
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark jobs from several driver threads; results keep the task order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small jobs (table writes, model fits) share the executors instead of
+    queueing one by one.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
