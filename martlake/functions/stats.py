@@ -40,8 +40,10 @@ def sample_skewness(col: str | Column) -> Column:
 
 
 def boxcox(col: str | Column, lam: float | Column) -> Column:
-    """Box-Cox transform y(λ) = (x^λ − 1)/λ, or ln x at λ = 0."""
+    """Box-Cox transform y(λ) = (x^λ − 1)/λ, or ln x at λ = 0 (NULL when λ is unknown)."""
     c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    if lam is None:
+        return F.lit(None).cast("double")
     lam_c = lam if isinstance(lam, Column) else F.lit(float(lam))
     return F.when(lam_c == 0, F.log(c)).otherwise((F.pow(c, lam_c) - 1) / lam_c)
 

@@ -319,3 +319,43 @@ JOIN (SELECT DISTINCT product_id, product_category_name_english FROM dim_product
   ON c.product_id = i.product_id
 GROUP BY 1, 2
 """
+
+
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: delivered item lines, how many arrived after the estimated date, the late
+    share, the mean delay of late lines and the mean days from purchase to delivery.
+
+    From cleaned orders (all delivered) and cleaned item lines. The dominant
+    seller's lines are combined map-side by the partial aggregation, so no
+    task receives them all before counting.
+    """
+    o = orders.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                      "order_estimated_delivery_date")
+    lines = items.select("order_id", "seller_id").join(o, "order_id")
+    delay = F.datediff("order_delivered_customer_date", "order_estimated_delivery_date")
+    late = delay > 0
+    return (lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_lines"),
+        F.count_if(late).alias("late_lines"),
+        F.avg(F.when(late, delay)).alias("avg_delay_days"),
+        F.avg(F.datediff("order_delivered_customer_date", "order_purchase_timestamp"))
+        .alias("avg_delivery_days"))
+        .select("seller_id", "delivered_lines", "late_lines",
+                (F.col("late_lines") / F.col("delivered_lines")).alias("late_share"),
+                "avg_delay_days", "avg_delivery_days"))
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = """
+SELECT i.seller_id, count(*) AS delivered_lines,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)
+         AS late_lines,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)
+         / count(*) AS late_share,
+       avg(datediff('day', o.order_estimated_delivery_date, o.order_delivered_customer_date))
+         FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)
+         AS avg_delay_days,
+       avg(datediff('day', o.order_purchase_timestamp, o.order_delivered_customer_date))
+         AS avg_delivery_days
+FROM clean_order_items i JOIN clean_orders o ON o.order_id = i.order_id
+GROUP BY i.seller_id
+"""

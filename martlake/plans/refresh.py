@@ -251,6 +251,8 @@ class StarFrames:
         if name == "category_monthly_revenue":
             return star.category_monthly_revenue(s["clean_orders"], s["clean_order_items"],
                                                  s["dim_product"])
+        if name == "seller_delivery_performance":
+            return star.seller_delivery_performance(s["clean_orders"], s["clean_order_items"])
         if name == "sales_mart":
             return star.sales_mart(s["fact_sales"], s["dim_order"], s["dim_product"],
                                    s["dim_customer"], s["dim_seller"], s["dim_date"])
@@ -259,7 +261,8 @@ class StarFrames:
 
 LAYER_OF = {**{r: SILVER for r in cleaning.RULES},
             **{t: GOLD for t in GOLD_TABLES + ("fact_sales_single_payment",)},
-            MART_TABLE: PLATINUM, "category_monthly_revenue": PLATINUM}
+            MART_TABLE: PLATINUM, "category_monthly_revenue": PLATINUM,
+            "seller_delivery_performance": PLATINUM}
 
 
 def build_and_write(lake: Lake, sources: dict[str, DataFrame], name: str) -> DataFrame:

@@ -105,3 +105,9 @@ def test_calendar_iso_week_and_names(spark):
 def test_calendar_empty_without_dates(spark):
     empty = spark.createDataFrame([], "order_purchase_timestamp date")
     assert star.dim_date(empty).count() == 0
+
+
+def test_seller_delivery_performance_matches_sql(built):
+    frames, con = built
+    cols, expected = sql_rows(con, star.SELLER_DELIVERY_PERFORMANCE_SQL)
+    assert_same_rows(frames["seller_delivery_performance"], expected, cols)
