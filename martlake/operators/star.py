@@ -359,3 +359,36 @@ SELECT i.seller_id, count(*) AS delivered_lines,
 FROM clean_order_items i JOIN clean_orders o ON o.order_id = i.order_id
 GROUP BY i.seller_id
 """
+
+
+def customer_repeat_rate(orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per first-purchase month: persons, persons with more than one order, and their share.
+
+    A person is a customer_unique_id (through the customer dimension, one row
+    per account); orders are cleaned orders, counted once each. Rows:
+    cohort_month ('YYYY-MM' of the person's first purchase), customers,
+    repeat_customers, repeat_rate. Two groupings: per person (orders and first
+    date), then per cohort; both combine map-side.
+    """
+    people = (orders.select("order_id", "customer_id", "order_purchase_timestamp")
+              .join(dim_customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .groupBy("customer_unique_id")
+              .agg(F.count_distinct("order_id").alias("_orders"),
+                   F.min("order_purchase_timestamp").alias("_first")))
+    return (people.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("_orders") > 1).alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+            .orderBy("cohort_month"))
+
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH p AS (SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS n,
+                  min(o.order_purchase_timestamp) AS first_date
+           FROM clean_orders o JOIN dim_customer c ON c.customer_id = o.customer_id
+           GROUP BY c.customer_unique_id)
+SELECT strftime(first_date, '%Y-%m') AS cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       count(*) FILTER (WHERE n > 1) / count(*) AS repeat_rate
+FROM p GROUP BY 1 ORDER BY 1
+"""

@@ -251,6 +251,8 @@ class StarFrames:
         if name == "category_monthly_revenue":
             return star.category_monthly_revenue(s["clean_orders"], s["clean_order_items"],
                                                  s["dim_product"])
+        if name == "customer_repeat_rate":
+            return star.customer_repeat_rate(s["clean_orders"], s["dim_customer"])
         if name == "seller_delivery_performance":
             return star.seller_delivery_performance(s["clean_orders"], s["clean_order_items"])
         if name == "sales_mart":
@@ -262,7 +264,7 @@ class StarFrames:
 LAYER_OF = {**{r: SILVER for r in cleaning.RULES},
             **{t: GOLD for t in GOLD_TABLES + ("fact_sales_single_payment",)},
             MART_TABLE: PLATINUM, "category_monthly_revenue": PLATINUM,
-            "seller_delivery_performance": PLATINUM}
+            "seller_delivery_performance": PLATINUM, "customer_repeat_rate": PLATINUM}
 
 
 def build_and_write(lake: Lake, sources: dict[str, DataFrame], name: str) -> DataFrame:

@@ -111,3 +111,9 @@ def test_seller_delivery_performance_matches_sql(built):
     frames, con = built
     cols, expected = sql_rows(con, star.SELLER_DELIVERY_PERFORMANCE_SQL)
     assert_same_rows(frames["seller_delivery_performance"], expected, cols)
+
+
+def test_customer_repeat_rate_matches_sql(built):
+    frames, con = built
+    cols, expected = sql_rows(con, star.CUSTOMER_REPEAT_RATE_SQL)
+    assert_same_rows(frames["customer_repeat_rate"], expected, cols)
