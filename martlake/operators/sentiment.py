@@ -42,23 +42,25 @@ def text_lemmatize(cleaned: DataFrame, lemmas: DataFrame, text_col: str = "clean
     """Replace each space-separated word by its lemma (exact form match), keeping unknown words.
 
     Words are exploded with their position, left-joined to the (form, lemma)
-    table and regrouped per row in position order. Rows are tagged with a
-    stable id first, so regrouping is exact even when rows repeat. The join
-    is on the word, whose distribution is heavy-tailed; the lemma table is
-    one row per form, and adaptive execution broadcasts it when it is small
-    or splits hot word partitions when it is not.
+    table and regrouped per input row in position order. Rows are tagged with
+    an id first (stable under recomputation, since it derives from the input
+    partition and position), so repeated rows stay separate. The join is on
+    the word, whose distribution is heavy-tailed; the lemma table is one row
+    per form, and adaptive execution broadcasts it when it is small or splits
+    hot word partitions when it is not. Regrouping is per row, so a group is
+    at most one message long.
     """
-    tagged = cleaned.withColumn("_row", F.monotonically_increasing_id())
-    words = tagged.select("_row", F.posexplode(F.split(F.col(text_col), " ", -1))
+    tagged = cleaned.select(*keys, F.col(text_col).alias("_text")).withColumn(
+        "_row", F.monotonically_increasing_id())
+    words = tagged.select("_row", *keys, F.posexplode_outer(F.split(F.col("_text"), " ", -1))
                           .alias("_pos", "_word"))
     lem = lemmas.select(F.col("form").alias("_word"), F.col("lemma").alias("_lemma"))
     mapped = words.join(lem, "_word", "left").select(
-        "_row", "_pos", F.coalesce("_lemma", "_word").alias("_out"))
-    rejoined = mapped.groupBy("_row").agg(
+        "_row", *keys, "_pos", F.coalesce("_lemma", "_word").alias("_out"))
+    return (mapped.groupBy("_row", *keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_out"))),
                                  lambda s: s["_out"]), " ").alias("lemmatized"))
-    return (tagged.join(rejoined, "_row", "left")
-            .select(*keys, F.coalesce("lemmatized", F.lit("")).alias("lemmatized")))
+        .select(*keys, "lemmatized"))
 
 
 def sentiment_label(score: Column) -> Column:

@@ -109,3 +109,11 @@ def test_training_run_beats_majority_and_reloads(spark, scratch_dir):
     b = s.sentiment_predict(again, read_source(spark, sf(), "order_reviews"))
     assert a.exceptAll(b).count() == 0
     assert a.filter("max_proba < 0.5 OR max_proba > 1").count() == 0
+
+
+def test_lemmatize_keeps_repeated_and_null_rows(spark):
+    cleaned = spark.createDataFrame([("r1", "o1", "veio"), ("r1", "o1", "veio"), ("r3", "o3", None)],
+                                    "review_id string, order_id string, cleaned_comment string")
+    lemmas = spark.createDataFrame([("veio", "vir")], "form string, lemma string")
+    got = sorted((r.review_id, r.lemmatized) for r in s.text_lemmatize(cleaned, lemmas).collect())
+    assert got == [("r1", "vir"), ("r1", "vir"), ("r3", "")]
