@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.session import run_concurrently
 from martlake.sources.lake import Lake
 
 
@@ -117,23 +118,26 @@ def timestamp_as_of(lake: Lake, layer: str, name: str, when: _dt.datetime) -> Da
 def version_changes(lake: Lake, layer: str, name: str) -> DataFrame:
     """Per version: operation, rows, columns, rows added and rows removed versus the previous one.
 
-    Rows are compared as multisets over the columns both versions share, so
-    adding a column changes no rows.
+    Rows are compared as multisets (``exceptAll``) over the columns both
+    versions share, so adding a column changes no rows. The comparisons of
+    successive versions are independent and run as concurrent Spark jobs.
     """
     log = lake.log(layer, name)
-    out = []
-    prev = None
-    for entry in log:
-        cur = lake.read(layer, name, version=entry.version)
-        if prev is None:
+    frames = [lake.read(layer, name, version=e.version) for e in log]
+
+    def diff(i: int) -> tuple:
+        entry, cur = log[i], frames[i]
+        if i == 0:
             changed, removed = cur.count(), 0
         else:
+            prev = frames[i - 1]
             common = [c for c in cur.columns if c in prev.columns]
             a, b = cur.select(*common), prev.select(*common)
             changed, removed = a.exceptAll(b).count(), b.exceptAll(a).count()
-        out.append((entry.version, entry.operation, entry.row_count, len(cur.columns),
-                    changed, removed))
-        prev = cur
+        return (entry.version, entry.operation, entry.row_count, len(cur.columns),
+                changed, removed)
+
+    out = run_concurrently([(lambda i=i: diff(i)) for i in range(len(log))])
     return lake.spark.createDataFrame(
         out, "version bigint, operation string, row_count bigint, column_count int, "
              "changed_rows bigint, removed_rows bigint")
