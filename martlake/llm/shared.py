@@ -1,0 +1,32 @@
+"""Intermediate tables in the folder that driver and executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martlake.session import checkpoint_dir
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where none is set, one in the warehouse folder is set first."""
+    if checkpoint_dir(spark.range(0)) is None:
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, what: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
+
+
+def keep(df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps rescan the files, so a lost executor costs no recomputation,
+    and joins see plain rows, whose skewed partitions Spark can split.
+    """
+    path = new_folder(df.sparkSession, what)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
