@@ -119,11 +119,69 @@ def similarity(one: pd.Series, two: pd.Series) -> pd.Series:
 def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least ``least`` similar."""
     named = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    texts = keep(docs.join(named, "doc_id"), "texts")
+    texts = keep(docs.join(named.hint("merge"), "doc_id"), "texts")  # ids have no size bound, so none are broadcast
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return keep(sides.where(similarity("text_a", "text_b") >= least).select("a", "b"), "similar")
 
 
+def linking(ids: np.ndarray, group: np.ndarray, texts: list, least: float) -> list[tuple[int, int]]:
+    """Links between texts of different groups, as few as join all groups that any pair of the texts links."""
+    key, text = shingles(texts)
+    key = by_occurrence(key, text)
+    names, code, count = np.unique(key, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(count > 1)
+    column = np.full(len(names), -1)
+    column[common] = np.arange(len(common))
+    column = column[code]
+    total = np.bincount(text, minlength=len(texts))
+    shared = np.zeros((len(texts), len(texts)), dtype=np.float32)
+    for start in range(0, len(common), 4096):
+        some = (column >= start) & (column < start + 4096)
+        holds = np.zeros((len(texts), min(4096, len(common) - start)), dtype=np.float32)
+        holds[text[some], column[some] - start] = 1
+        shared += holds @ holds.T
+    a, b = np.nonzero((shared >= least * (total[:, None] + total - shared) - 1e-4) & (shared > 0) & (group[:, None] < group))
+    a, b = (x[np.unique(np.stack([group[a], group[b]]), axis=1, return_index=True)[1]] for x in (a, b))
+    top = {g: g for g in group.tolist()}
+
+    def find(g: int) -> int:
+        while top[g] != g:
+            top[g] = g = top[top[g]]
+        return g
+
+    links = []
+    for x, y in zip(a.tolist(), b.tolist()):
+        one, two = find(int(group[x])), find(int(group[y]))
+        if one != two:
+            top[max(one, two)] = min(one, two)
+            links.append((int(ids[x]), int(ids[y])))
+    return links
+
+
+def between_groups(member: DataFrame, docs: DataFrame, least: float, block: int = 400, small: int = 50) -> DataFrame:
+    """Links (a, b) between texts that share a band (key) but not yet a group.
+
+    All pairs of a band are compared, inside tasks and by matrix products, so
+    no pair becomes a row. Bands of more than ``block`` texts are dealt into
+    parts and every two parts meet in a task; smaller bands share a task, about
+    ``small`` texts in each.
+    """
+    mixed = keep(member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+                 .where("low < high").select("key", F.ceil(F.col("n") / block).cast("int").alias("parts")), "mixed")
+    member = keep(member.join(mixed, "key"), "members")
+    bins = member.count() // small + 1
+    texts = keep(docs.join(member.select(F.col("one").alias("doc_id")).distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("one"), "text"), "texts")
+    own, other = F.pmod(F.xxhash64("one"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = (member.withColumn("bin", F.when(F.col("parts") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(bins))))
+           .withColumn("own", own).withColumn("other", other)
+           .select("one", "group", "bin", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("parts") > 1).alias("large")).distinct())
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(linking(part["one"].to_numpy(), part["group"].to_numpy(), part["text"].tolist(), least), columns=["a", "b"], dtype="int64")
+
+    return keep(met.join(texts, "one").groupBy("bin", "i", "j", "large").applyInPandas(compare, "a long, b long"), "links")
+
+
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, group_id) for every document: which documents are copies of each other, directly or by a chain.
 
@@ -135,9 +193,9 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     one row.
 
     Exact copies are first reduced to one text. In every band, the texts that
-    share its key are compared with a few leaders; where that leaves the
-    texts of a band in several groups, all pairs between those groups are
-    compared too, so no link that the bands show is lost.
+    share its key are compared with one leader; where that leaves the texts of
+    a band in several groups, all its pairs are compared, so no link that the
+    bands show is lost.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     rows = keep(docs.select("doc_id", F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("doc_id").cast("string"))).alias("digest"),
@@ -152,10 +210,7 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     groups = components(links)
 
     member = shared.join(groups.toDF("one", "group"), "one", "left").select("key", "one", F.coalesce("group", "one").alias("group"))
-    mixed = keep(member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key"), "mixed")
-    member = keep(member.join(mixed, "key"), "members")
-    rest = (member.alias("x").join(member.alias("y"), "key").where("x.group < y.group").select(*ordered("x.one", "y.one")).distinct())
-    more = similar(keep(rest, "pairs"), docs, least)
+    more = between_groups(member, docs, least)
     groups = components(links.union(more)) if not more.isEmpty() else groups
 
     named = texts.select("digest", "one").join(groups.toDF("one", "group"), "one", "left").select("digest", F.coalesce("group", "one").alias("group_id"))
