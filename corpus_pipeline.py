@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes what the one before it kept. Its result is written as Parquet
-and read again, so a stopped run loses one stage at most.
+and read again, so a stopped run loses one stage at most. Lists of document
+ids are merged with the documents, never broadcast: they grow with the corpus.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ def drop_unusable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near copies."""
     first = near_copies.near_copies(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(keep(first, "kept"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(keep(first, "kept").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mixture takes it: half as many words again as there are, by source weights 3, 1, 2."""
     copies = keep(mixing.mix(docs, weights=(3, 1, 2), budget=1.5).where("copies > 0").select("doc_id", "copies"), "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
