@@ -34,13 +34,14 @@ class CapCode:
 
     A vector is listed in the ``caps`` strongest directions of each code. With
     the values given here, two vectors of length 64 at cosine 0.9 share a cap
-    with a probability above 0.998, and closer ones more surely.
+    with a probability above 0.999, and closer ones more surely.
     """
 
-    def __init__(self, size: int, words: int = 64, caps: int = 50, codes: int = 2, seed: int = 17) -> None:
+    def __init__(self, size: int, caps: int = 50, codes: int = 3, seed: int = 17) -> None:
         r = np.random.default_rng(seed)
-        self.size, self.words, self.caps = size, words, caps
         width = max(16, -(-size // BLOCKS) * BLOCKS)
+        words = min(64, width)
+        self.size, self.words, self.caps = size, words, caps
         self.turn = [np.linalg.qr(r.normal(size=(width, width)))[0][:size] for _ in range(codes)]
         self.code = unit(r.normal(size=(codes * BLOCKS * words, width // BLOCKS))).reshape(codes, BLOCKS, words, -1)
 

@@ -66,8 +66,10 @@ class CrossParser:
         self.symbol[[ord(c) for c in letters]] = np.arange(FIRST, FIRST + len(letters))
         tables = [automaton(self.symbols([samples[x]])[0].tolist(), FIRST + len(letters)) for x in self.langs]
         starts = np.cumsum([0] + [len(t) for t in tables])[:-1]
-        self.root = starts[:, None].astype(np.int64)
-        self.step = np.concatenate([np.where(t >= 0, t + k, -1) for t, k in zip(tables, starts)]).astype(np.int32) if tables else np.zeros((0, FIRST), np.int32)
+        # a last state from which nothing goes on: before the text, and after a letter that no phrase holds
+        none = np.full((1, FIRST + len(letters)), -1, dtype=np.int32)
+        self.step = np.concatenate([*(np.where(t >= 0, t + k, -1).astype(np.int32) for t, k in zip(tables, starts)), none])
+        self.first = self.step[starts]
         self.step[:, PAD] = np.arange(len(self.step))
         self.bits = np.array([math.log2(max(2, len(samples[x]))) for x in self.langs])
 
@@ -95,10 +97,10 @@ class CrossParser:
         grid = np.zeros((self.width, int(lanes.sum())), dtype=np.int64)
         grid[place % self.width, first_lane[text] + place // self.width] = found
         ways, size = self.step.ravel(), self.step.shape[1]
-        fresh = self.step[self.root[:, 0]]
-        fresh = np.where(fresh >= 0, fresh, self.root)
-        state = np.repeat(self.root, grid.shape[1], axis=1)
-        count = np.ones(state.shape, dtype=np.int64)
+        end = len(self.step) - 1
+        fresh = np.where(self.first >= 0, self.first, end)
+        state = np.full((len(self.langs), grid.shape[1]), end)
+        count = np.zeros(state.shape, dtype=np.int64)
         for column in grid:
             to = ways[state * size + column]
             stuck = to < 0
