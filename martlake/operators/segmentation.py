@@ -7,9 +7,9 @@ new rows against the stored centres.
 
 Nothing is collected but fitted parameters: quantiles, λ values, means,
 deviations and k centres (a few numbers each). Silhouette, whose definition
-needs every pair of points, is computed without materialising pairs: a
-bounded block of query points is shipped to every task, and each task reduces
-its own points to per-(query, cluster) distance sums inside one Arrow batch.
+needs every pair of points, is computed without materialising pairs: points are
+dealt into blocks, every two blocks meet in one task, and each task reduces them
+to per-(query, cluster) distance sums.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlake.functions.stats import boxcox, fit_boxcox_lambda, quantile_values, sample_skewness
 from martlake.session import run_concurrently
@@ -204,11 +203,14 @@ def _vectors(features: DataFrame, cols: tuple[str, ...] = FEATURES_Z) -> DataFra
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(features)
 
 
-def fit_kmeans(features: DataFrame, k: int, seed: int, max_iter: int = 100,
+def fit_kmeans(features: DataFrame, k: int, seed: int, max_iter: int = 10_000,
                tol: float = 1e-7) -> KMeansModel:
-    """Lloyd's k-means run to convergence (Spark initialises with k-means||)."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+    """Lloyd's k-means run to convergence (Spark initialises with k-means||); an error if it stops before."""
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                   predictionCol="label").fit(_vectors(features))
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k = {k} did not converge in {max_iter} iterations")
+    return model
 
 
 def kmeans_elbow(features: DataFrame, ks: range = range(1, 11), seed: int = 42) -> DataFrame:
@@ -246,89 +248,66 @@ def assign_clusters(features: DataFrame, centres: list[list[float]],
 
 
 # -------------------------------------------------------------- silhouette
-def _distance_sums(points: DataFrame, queries: np.ndarray, query_labels: np.ndarray,
-                   k: int, block: int = 1024) -> DataFrame:
+def _distance_sums(queries: DataFrame, points: DataFrame, k: int, block_points: int) -> DataFrame:
     """Per (query, cluster): sum of Euclidean distances to the cluster's points, and count.
 
-    ``queries`` is a bounded block shipped with the task closure; every task
-    reduces its own points to (number of queries × k) sums, so the shuffle is
-    small and no point pairs are ever written out.
+    Both sides (_key, label, x0..x2) are dealt into blocks by hash and every two
+    blocks meet in one task, which reduces them to (queries × k) sums: no pair
+    of points is written out and none passes through the driver.
     """
-    q = np.asarray(queries, dtype=float)
-
-    def per_batch(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[["x0", "x1", "x2"]].to_numpy(dtype=float)
-            onehot = np.zeros((len(pdf), k))
-            onehot[np.arange(len(pdf)), pdf["label"].to_numpy(dtype=int)] = 1.0
-            counts = onehot.sum(axis=0)
-            for start in range(0, len(q), block):
-                qb = q[start:start + block]
-                d = np.sqrt(np.maximum(
-                    (qb ** 2).sum(1)[:, None] + (x ** 2).sum(1)[None, :] - 2 * qb @ x.T, 0.0))
-                sums = d @ onehot
-                qi = np.repeat(np.arange(start, start + len(qb)), k)
-                ci = np.tile(np.arange(k), len(qb))
-                yield pd.DataFrame({"q": qi, "cluster": ci, "dist": sums.ravel(),
-                                    "n": np.tile(counts, len(qb))})
-
-    pts = points.select(F.col("label").cast("int").alias("label"),
-                        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(FEATURES_Z)])
-    sums = pts.mapInPandas(per_batch, "q long, cluster int, dist double, n double")
-    return sums.groupBy("q", "cluster").agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
-
-
-def _silhouette_of(sums: DataFrame, query_labels: np.ndarray) -> DataFrame:
+    parts = {side: max(1, math.ceil(df.count() / block_points)) for side, df in (("q", queries), ("p", points))}
+    met = {side: df.withColumn(side, F.pmod("_key", F.lit(parts[side])).cast("int"))
+                   .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+           for side, other, df in (("q", "p", queries), ("p", "q", points))}
+
+    def sums(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+        x, own = (df[["x0", "x1", "x2"]].to_numpy(dtype=float) for df in (p, q))
+        onehot = np.zeros((len(p), k))
+        onehot[np.arange(len(p)), p["label"].to_numpy(dtype=int)] = 1.0
+        out = [np.zeros((0, k))]
+        for start in range(0, len(own), 512):
+            qb = own[start:start + 512]
+            d = np.sqrt(np.maximum((qb ** 2).sum(1)[:, None] + (x ** 2).sum(1) - 2 * qb @ x.T, 0.0))
+            out.append(d @ onehot)
+        return pd.DataFrame({"_key": np.repeat(q["_key"].to_numpy(), k), "own": np.repeat(q["label"].to_numpy(), k),
+                             "cluster": np.tile(np.arange(k), len(q)), "dist": np.concatenate(out).ravel(),
+                             "n": np.tile(onehot.sum(axis=0), len(q))})
+
+    found = met["q"].groupBy("q", "p").cogroup(met["p"].groupBy("q", "p")).applyInPandas(
+        sums, "_key long, own int, cluster int, dist double, n double")
+    return found.groupBy("_key", "own", "cluster").agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
+
+
+def _silhouette_of(sums: DataFrame) -> DataFrame:
     """Silhouette per query from its per-cluster distance sums."""
-    spark = sums.sparkSession
-    lab = spark.createDataFrame(
-        pd.DataFrame({"q": np.arange(len(query_labels)), "own": query_labels.astype(int)}))
-    j = sums.join(lab, "q", "inner")
     own = F.col("cluster") == F.col("own")
-    per_q = j.groupBy("q").agg(
+    per_q = sums.groupBy("_key").agg(
         F.max(F.when(own, F.col("dist"))).alias("own_dist"),
         F.max(F.when(own, F.col("n"))).alias("own_n"),
         F.min(F.when(~own & (F.col("n") > 0), F.col("dist") / F.col("n"))).alias("b"))
-    a = F.col("own_dist") / (F.col("own_n") - 1)
-    s = F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        (F.col("b") - a) / F.greatest(a, F.col("b")))
-    return per_q.select("q", s.alias("s"))
+    a = F.when(F.col("own_n") > 1, F.col("own_dist") / F.greatest(F.col("own_n") - 1, F.lit(1)))
+    top = F.greatest(a, F.col("b"))
+    s = F.when(a.isNull() | F.col("b").isNull() | (top == 0), F.lit(0.0)).otherwise((F.col("b") - a) / F.when(top != 0, top))
+    return per_q.select(s.alias("s"))
 
 
 def silhouette(labelled: DataFrame, sample_size: int | None = None, seed: int = 42,
-               block_points: int = 50_000) -> DataFrame:
+               block_points: int = 8192) -> DataFrame:
     """Mean Euclidean silhouette; exact by default, or over a bounded random sample.
 
-    ``labelled`` has customer_unique_id, label and the three standardised
-    features. Exact mode scores every point, ``block_points`` queries per pass
-    over the data (one pass when n ≤ block_points; a block of 50,000 points is
-    1.2 MB shipped with the task). Sample mode scores a
-    uniform sample of min(n, sample_size) points, each against all n points.
-    Returns one row: silhouette, points.
+    ``labelled`` has one row per customer_unique_id, its label and the three
+    standardised features. Exact mode scores every point against all others,
+    in blocks of about ``block_points``. Sample mode scores a uniform sample of
+    min(n, sample_size) points, each against all n points. Returns one row:
+    silhouette, points.
     """
-    spark = labelled.sparkSession
     k = int(labelled.agg(F.max("label")).first()[0]) + 1
-    keyed = labelled.withColumn("_key", F.xxhash64(F.lit(seed), "customer_unique_id"))
-    n = labelled.count()
-    if sample_size is not None:
-        blocks = [keyed.orderBy("_key", "customer_unique_id").limit(min(n, sample_size))]
-    else:
-        parts = max(1, math.ceil(n / block_points))
-        blocks = [keyed.filter(F.pmod("_key", F.lit(parts)) == b) for b in range(parts)]
-    scores = []
-    for block in blocks:
-        rows = block.select("label", *FEATURES_Z).collect()
-        if not rows:
-            continue
-        qx = np.array([[r[c] for c in FEATURES_Z] for r in rows], dtype=float)
-        ql = np.array([r.label for r in rows], dtype=int)
-        per_q = _silhouette_of(_distance_sums(labelled, qx, ql, k), ql)
-        scores.append(per_q.agg(F.sum("s").alias("s"), F.count(F.lit(1)).alias("n")).first())
-    total = sum(r.s for r in scores)
-    m = sum(r.n for r in scores)
-    return spark.createDataFrame([(total / m if m else None, m)], "silhouette double, points bigint")
+    points = labelled.select(F.xxhash64(F.lit(seed), "customer_unique_id").alias("_key"), F.col("label").cast("int").alias("label"),
+                             *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(FEATURES_Z)])
+    queries = points if sample_size is None else points.orderBy("_key").limit(sample_size)
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])  # columns of its own, as both sides stem from one table
+    return _silhouette_of(_distance_sums(queries, points, k, block_points)).agg(
+        F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("points"))
 
 
 # ------------------------------------------------------------- profiling
@@ -385,8 +364,9 @@ class SegmentModel:
 
     def to_frame(self, spark) -> DataFrame:
         """One row per stored parameter: kind, key, index and value."""
-        rows = [("lambda", m, 0, float(v)) for m, v in self.lambdas.items()]
-        rows += [("mean", f, 0, float(v)) for f, v in self.scaling.means.items()]
+        number = lambda v: None if v is None else float(v)  # a constant measure has no λ
+        rows = [("lambda", m, 0, number(v)) for m, v in self.lambdas.items()]
+        rows += [("mean", f, 0, number(v)) for f, v in self.scaling.means.items()]
         rows += [("std", f, 0, float(v or 0.0)) for f, v in self.scaling.stds.items()]
         rows += [("centre", str(lbl), i, float(v)) for lbl, c in enumerate(self.centres)
                  for i, v in enumerate(c)]
@@ -419,10 +399,6 @@ def segment_predict(metrics: DataFrame, model: SegmentModel) -> DataFrame:
     return labelled.select("customer_unique_id", "label", seg.alias("segment"))
 
 
-FEATURE_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType())] +
-                              [T.StructField(c, T.DoubleType()) for c in FEATURES_Z])
-
-
 # Expected-result SQL (DuckDB) for the purchase rows and RFM measures, over the silver
 # tables (wrap with ``martlake.operators.star.over_sources`` to run on landed tables).
 RFM_BASE_SQL = """

@@ -68,32 +68,33 @@ def sentiment_label(score: Column) -> Column:
     return F.when(score <= 3, "negative").when(score >= 4, "positive")
 
 
-def sentiment_labels(reviews: DataFrame) -> DataFrame:
-    """score, comment, cleaned comment and label of every cleaned review (no cap)."""
+def sentiment_labels(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """score, comment, cleaned comment and label of every cleaned review, and the columns ``keep``."""
     kept = reviews.filter(F.col("review_score").isNotNull()
                           & F.col("review_comment_message").isNotNull())
     return kept.select(F.col("review_score").alias("score"),
                        F.col("review_comment_message").alias("comment"),
                        clean_text_ascii("review_comment_message").alias("cleaned_comment"),
-                       sentiment_label(F.col("review_score")).alias("label_str"))
+                       sentiment_label(F.col("review_score")).alias("label_str"), *keep)
 
 
-def with_split_side(labels: DataFrame, fraction: float = TRAIN_FRACTION,
+def with_split_side(reviews: DataFrame, fraction: float = TRAIN_FRACTION,
                     seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``side`` ('train' with probability ``fraction``, else 'test').
+    """The labelled reviews with ``side`` ('train' with probability ``fraction``, else 'test').
 
-    The draw is a hash of the seed and the row's own values, so it does not
-    depend on partitioning or order, and reruns split identically.
+    The draw is a hash of the seed and all columns of the cleaned review, so
+    reviews with equal comments are drawn independently, while partitioning,
+    order and reruns do not matter.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in labels.columns])
-    u = F.pmod(h, F.lit(1 << 53)) / float(1 << 53)
-    return labels.withColumn("side", F.when(u < fraction, "train").otherwise("test"))
+    u = F.pmod(F.xxhash64(F.lit(seed), *reviews.columns), F.lit(1 << 53)) / float(1 << 53)
+    side = F.when(u < fraction, "train").otherwise("test")
+    return sentiment_labels(reviews.withColumn("side", side), keep=("side",))
 
 
-def train_test_split(labels: DataFrame, fraction: float = TRAIN_FRACTION,
+def train_test_split(reviews: DataFrame, fraction: float = TRAIN_FRACTION,
                      seed: int = SPLIT_SEED) -> DataFrame:
     """Rows per side of the split."""
-    return with_split_side(labels, fraction, seed).groupBy("side").agg(
+    return with_split_side(reviews, fraction, seed).groupBy("side").agg(
         F.count(F.lit(1)).alias("rows"))
 
 

@@ -30,7 +30,7 @@ def train_and_record(lake: Lake, clean_reviews: DataFrame) -> tuple[PipelineMode
     The split is a pure function of each row's values, so fitting, evaluating
     and counting see the same sides even when they recompute it.
     """
-    split = s.with_split_side(s.sentiment_labels(clean_reviews))
+    split = s.with_split_side(clean_reviews)
     fitted = s.sentiment_pipeline().fit(split.filter(F.col("side") == "train"))
     stamp = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = f"{lake.root}/models/sentiment/{stamp}"

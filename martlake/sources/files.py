@@ -17,10 +17,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions the frame holds rows for; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the rows of the partition ``column`` = ``value`` by those of ``df``, also if it has none.
+
+    The other partitions stay untouched.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:

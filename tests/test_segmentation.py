@@ -152,3 +152,9 @@ def test_predict_reproduces_cluster_labels(prepared):
     assert joined.filter(F.col("label") != F.col("given")).count() == 0
     assert set(r.segment for r in pred.select("segment").distinct().collect()) <= set(
         seg.SEGMENT_NAMES)
+
+
+def test_model_with_a_constant_measure_survives_storage(spark):
+    model = seg.SegmentModel({"recency": 0.5, "frequency": None}, seg.Scaling({"recency_t": 1.0, "frequency_t": None}, {"recency_t": 2.0, "frequency_t": 0.0}),
+                             [[0.0, 0.0, 1.0], [1.0, 0.0, 0.0]], {0: "New Customers", 1: "Lost Customers"})
+    assert seg.SegmentModel.from_frame(model.to_frame(spark)) == model

@@ -118,8 +118,9 @@ def test_partition_replace_leaves_other_partitions(spark, scratch_dir):
                                "v string, month string")
     path = os.path.join(scratch_dir, "by_month")
     files.write_parquet(df, path, partition_by=["month"])
-    files.replace_partitions(df.filter("month = '2022-02' AND v = 'zzz'").unionByName(
-        spark.createDataFrame([("d", "2022-02")], "v string, month string")), path, ["month"])
+    files.replace_partition(spark.createDataFrame([("d", "2022-02")], "v string, month string"), path, "month", "2022-02")
     back = sorted((r.v, r.month) for r in files.read_parquet(spark, path).collect())
     assert back == [("a", "2022-01"), ("b", "2022-01"), ("d", "2022-02")]
     assert files.read_parquet(spark, path).filter("month = '2022-01'").count() == 2
+    files.replace_partition(df.limit(0), path, "month", "2022-02")
+    assert sorted(r.v for r in files.read_parquet(spark, path).collect()) == ["a", "b"]
