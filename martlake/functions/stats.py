@@ -48,203 +48,118 @@ def boxcox(col: str | Column, lam: float | Column) -> Column:
     return F.when(lam_c == 0, F.log(c)).otherwise((F.pow(c, lam_c) - 1) / lam_c)
 
 
-def boxcox_log_likelihood_columns(col: str, lams: list[float]) -> list[Column]:
-    """Aggregates giving, for each λ, the population variance of y(λ).
-
-    Together with Σ ln x and n they give the Box-Cox log-likelihood
-    (λ − 1)·Σ ln x − (n/2)·ln var(y(λ)); all λ are evaluated in one pass.
-    """
-    return [F.var_pop(boxcox(col, lam)).alias(f"v{i}") for i, lam in enumerate(lams)]
-
-
-def _boxcox_llf_local(x, w, lam: float) -> float:
-    import numpy as np
-    n = w.sum()
-    y = np.log(x) if lam == 0 else (np.power(x, lam) - 1.0) / lam
-    mean = (w * y).sum() / n
-    var = (w * (y - mean) ** 2).sum() / n
-    if not np.isfinite(var) or var <= 0:
-        return float("-inf")
-    return float((lam - 1.0) * (w * np.log(x)).sum() - (n / 2.0) * math.log(var))
-
-
-def _maximise(f, lo: float, hi: float, tol: float) -> float:
-    """Grid scan then golden-section search; the bracket widens while the best is at an edge."""
-    for _ in range(20):
-        grid = [lo + (hi - lo) * i / 200 for i in range(201)]
-        vals = [f(v) for v in grid]
-        best = max(range(len(grid)), key=lambda i: vals[i])
-        if best == 0 and lo > -1e3:
-            lo, hi = lo - (hi - lo), hi - (hi - lo) / 2
-            continue
-        if best == len(grid) - 1 and hi < 1e3:
-            lo, hi = lo + (hi - lo) / 2, hi + (hi - lo)
-            continue
-        a, b = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
-        break
-    g = (math.sqrt(5) - 1) / 2
-    c, d = b - g * (b - a), a + g * (b - a)
-    fc, fd = f(c), f(d)
-    while b - a > tol:
-        if fc >= fd:
-            b, d, fd = d, c, fc
-            c = b - g * (b - a)
-            fc = f(c)
-        else:
-            a, c, fc = c, d, fd
-            d = a + g * (b - a)
-            fd = f(d)
-    return (a + b) / 2
+def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-6,
+                      points: int = 41) -> tuple[float | None, float | None]:
+    """Maximum-likelihood Box-Cox λ of a positive column, within ``tol``, and its log-likelihood.
 
+    The column is reduced to (value, count) pairs. Each pass over them evaluates
+    ``points`` λ values as aggregates; the next pass looks between the
+    neighbours of the best one, or further out while the best lies at an edge.
+    Returns (None, None) for constant or non-positive input.
 
-def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-6,
-                      max_local_values: int = 200_000) -> tuple[float | None, float | None]:
-    """Maximum-likelihood Box-Cox λ of a positive column, within ``tol``.
-
-    The column is first reduced to (value, count) pairs by a distributed
-    aggregation. When the number of distinct values is at most
-    ``max_local_values`` (checked before anything is moved), only those
-    weighted pairs reach the driver and λ is found by a grid scan plus a
-    golden-section search. Above that bound the search stays on the cluster:
-    each round evaluates a grid of λ values as aggregates in one pass and
-    narrows the grid around the best point. Returns (None, None) for
-    constant or non-positive input.
+    Values are divided by their geometric mean g first, which leaves the best λ
+    unchanged and turns the log-likelihood into −n·ln g − (n/2)·ln var(y(λ)).
     """
-    base = values.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    pairs = base.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    stats = pairs.agg(F.sum("w").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-                      F.count(F.lit(1)).alias("d")).first()
-    n, mn, mx = stats.n, stats.mn, stats.mx
-    if n is None or n < 2 or mn is None or mn <= 0 or mn == mx:
-        return None, None
-    if stats.d <= max_local_values:
-        import numpy as np
-        pdf = pairs.toPandas()
-        x, w = pdf["x"].to_numpy(float), pdf["w"].to_numpy(float)
-        lam = _maximise(lambda v: _boxcox_llf_local(x, w, v), -5.0, 5.0, tol)
-        return lam, _boxcox_llf_local(x, w, lam)
-    return _fit_boxcox_distributed(base, n, tol)
-
-
-def _fit_boxcox_distributed(base: DataFrame, n: int, tol: float, lo: float = -5.0,
-                            hi: float = 5.0, points: int = 41,
-                            max_rounds: int = 40) -> tuple[float, float]:
-    slog = base.agg(F.sum(F.log("x"))).first()[0]
-
-    def loglik(lams: list[float]) -> list[float]:
-        row = base.agg(*boxcox_log_likelihood_columns("x", lams)).first()
-        out = []
-        for i, lam in enumerate(lams):
-            v = row[f"v{i}"]
-            out.append(float("-inf") if v is None or v <= 0
-                       else (lam - 1.0) * slog - (n / 2.0) * math.log(v))
-        return out
-
-    for _ in range(max_rounds):
-        step = (hi - lo) / (points - 1)
-        lams = [lo + i * step for i in range(points)]
-        lls = loglik(lams)
-        best = max(range(points), key=lambda i: lls[i])
-        if best == 0 and lo > -50:
-            lo, hi = lo - (hi - lo), lo + step
-            continue
-        if best == points - 1 and hi < 50:
-            lo, hi = hi - step, hi + (hi - lo)
-            continue
-        lo, hi = lams[max(best - 1, 0)], lams[min(best + 1, points - 1)]
-        if hi - lo <= tol:
-            break
-    mid = (lo + hi) / 2.0
-    return mid, loglik([mid])[0]
-
-
-def quantile_values(df: DataFrame, col: str, qs: list[float], local_limit: int = 100_000,
-                    accuracy: int = 10_000, grid: int = 2_000,
-                    max_passes: int = 12) -> list[float | None]:
+    pairs = (values.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+             .groupBy("x").agg(F.count(F.lit(1)).alias("w"))).persist()
+    try:
+        st = pairs.agg(F.sum("w").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+                       F.sum(F.col("w") * F.log("x")).alias("logs")).first()
+        if st.n is None or st.mn <= 0 or st.mn == st.mx or not math.isfinite(st.logs):
+            return None, None
+        log_g = st.logs / st.n
+        u = F.log("x") - log_g
+
+        def log_likelihoods(lams: list[float]) -> list[float]:
+            sums, scales = [], []
+            for i, lam in enumerate(lams):
+                # exp(λu) is scaled down by its largest value where that is large, so no λ overflows.
+                top = max(lam * (math.log(st.mn) - log_g), lam * (math.log(st.mx) - log_g))
+                y = u if lam == 0 else F.expm1(u * lam) if top < 1 else F.exp(u * lam - top)
+                scales.append(0.0 if lam == 0 else (0.0 if top < 1 else top) - math.log(abs(lam)))
+                sums += [F.sum(F.col("w") * y).alias(f"s{i}"), F.sum(F.col("w") * y * y).alias(f"q{i}")]
+            row = pairs.agg(*sums).first()
+            out = []
+            for i, scale in enumerate(scales):
+                var = row[f"q{i}"] / st.n - (row[f"s{i}"] / st.n) ** 2
+                out.append(-st.n * (log_g + scale + math.log(var) / 2) if var > 0 else -math.inf)
+            return out
+
+        lo, hi = -5.0, 5.0
+        while hi - lo > tol:
+            step = (hi - lo) / (points - 1)
+            lams = [lo + i * step for i in range(points)]
+            found = log_likelihoods(lams)
+            best = max(range(points), key=found.__getitem__)
+            if found[best] == -math.inf:  # the values differ by less than double precision shows
+                return None, None
+            if best == 0:
+                lo, hi = lo - 2 * (hi - lo), lo + step
+            elif best == points - 1:
+                lo, hi = hi - step, hi + 2 * (hi - lo)
+            else:
+                lo, hi = lams[best - 1], lams[best + 1]
+        lam = (lo + hi) / 2
+        return lam, log_likelihoods([lam])[0]
+    finally:
+        pairs.unpersist()
+
+
+def quantile_values(df: DataFrame, col: str, qs: list[float],
+                    accuracy: int = 10_000) -> list[float | None]:
     """Exact interpolated quantiles (position q·(n−1), as pandas) of a column, at any size.
 
-    No task ever holds the whole column: each pass is one aggregation that,
-    for every target rank still open, counts the rows inside its current value
-    bracket and below it, and sketches the bracket with ``percentile_approx``
-    (rank error at most 1/``accuracy`` of the bracket). The next bracket is
-    cut from that sketch, so it shrinks about a thousandfold per pass, and
-    the filters prune Parquet row groups by their statistics. Once a bracket
-    holds at most ``local_limit`` rows, or a single value, its (value, count)
-    pairs are read and the exact rank is found. NULLs are ignored; an empty
-    column gives None for every q.
+    Every target rank lies in an open bracket of values. A pass sketches the
+    bracket with ``percentile_approx`` (rank error at most 1/``accuracy``) for
+    two values just around the rank, then counts the rows below and at each.
+    The rank either falls on one of the two, which is the answer, or the next
+    bracket lies beside them, thousands of times smaller. Only counts and
+    sketched values reach the driver. NULLs are ignored; an empty column gives
+    None for every q.
     """
-    x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).filter(F.col("x").isNotNull())
+    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
     n = values.count()
     if n == 0:
         return [None for _ in qs]
-    targets = sorted({r for q in qs for r in (math.floor(q * (n - 1)),
-                                              min(math.floor(q * (n - 1)) + 1, n - 1))})
-    # Per target rank: [lo, hi] value bracket (None = unbounded), rows below lo, rows inside.
-    state = {r: {"lo": None, "hi": None, "below": 0, "inside": n, "value": None}
-             for r in targets}
-
-    def inside(s) -> Column:
-        cond = F.lit(True)
-        if s["lo"] is not None:
-            cond = cond & (F.col("x") >= s["lo"])
-        if s["hi"] is not None:
-            cond = cond & (F.col("x") <= s["hi"])
-        return cond
-
-    fractions = [i / grid for i in range(grid + 1)]
-    for _ in range(max_passes):
-        open_ranks = [r for r in targets if state[r]["value"] is None
-                      and state[r]["inside"] > local_limit
-                      and not (state[r]["lo"] is not None and state[r]["lo"] == state[r]["hi"])]
-        if not open_ranks:
-            break
-        aggs = []
-        for i, r in enumerate(open_ranks):
-            aggs.append(F.percentile_approx(F.when(inside(state[r]), F.col("x")), fractions,
-                                            accuracy).alias(f"g{i}"))
-        row = values.agg(*aggs).first()
-        new_brackets = {}
-        for i, r in enumerate(open_ranks):
-            s = state[r]
-            sketch = row[f"g{i}"]
-            frac = (r - s["below"]) / max(s["inside"] - 1, 1)
-            slack = 2.0 / accuracy
-            i_lo = max(0, math.floor((frac - slack) * grid))
-            i_hi = min(grid, math.ceil((frac + slack) * grid))
-            new_brackets[r] = (sketch[i_lo], sketch[i_hi])
-        counts = values.agg(*[
-            c for i, r in enumerate(open_ranks) for c in (
-                F.count_if(F.col("x") < new_brackets[r][0]).alias(f"b{i}"),
-                F.count_if(F.col("x").between(*new_brackets[r])).alias(f"m{i}"))]).first()
-        for i, r in enumerate(open_ranks):
-            lo, hi = new_brackets[r]
-            state[r].update(lo=lo, hi=hi, below=int(counts[f"b{i}"]), inside=int(counts[f"m{i}"]))
-
-    pending = [r for r in targets if state[r]["value"] is None]
-    if pending:
-        cond = F.lit(False)
-        for r in pending:
-            cond = cond | inside(state[r])
-        pairs = (values.filter(cond).groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-                 .orderBy("x").collect())
-        for r in pending:
-            s = state[r]
-            seen = s["below"]
-            for p in pairs:
-                if s["lo"] is not None and p.x < s["lo"]:
-                    continue
-                if s["hi"] is not None and p.x > s["hi"]:
+    x = F.col("x")
+    ranks = {r for q in qs for r in (math.floor(q * (n - 1)), min(math.floor(q * (n - 1)) + 1, n - 1))}
+    found: dict[int, float] = {}
+    # Per open rank: the values around its bracket (None = unbounded), rows up to the lower one, rows inside.
+    brackets = {r: (None, None, 0, n) for r in ranks}
+    slack = 2.0 / accuracy
+    while brackets:
+        sketches = []
+        for r, (lo, hi, below, inside) in brackets.items():
+            within = F.lit(True)
+            if lo is not None:
+                within &= x > lo
+            if hi is not None:
+                within &= x < hi
+            at = (r - below + 0.5) / inside
+            sketches.append(F.percentile_approx(F.when(within, x), [max(at - slack, 0.0), min(at + slack, 1.0)],
+                                                accuracy).alias(f"p{r}"))
+        near = values.agg(*sketches).first()
+        counts = values.agg(*[c for r in brackets for i in (0, 1) for c in (
+            F.count_if(x < near[f"p{r}"][i]).alias(f"less{r}_{i}"),
+            F.count_if(x <= near[f"p{r}"][i]).alias(f"upto{r}_{i}"))]).first()
+        narrowed = {}
+        for r, (lo, hi, below, inside) in brackets.items():
+            for i, value in enumerate(near[f"p{r}"]):
+                if r < counts[f"less{r}_{i}"]:
+                    narrowed[r] = (lo, value, below, counts[f"less{r}_{i}"] - below)
                     break
-                seen += p.c
-                if seen > r:
-                    s["value"] = p.x
+                if r < counts[f"upto{r}_{i}"]:
+                    found[r] = value
                     break
+                inside -= counts[f"upto{r}_{i}"] - below
+                lo, below = value, counts[f"upto{r}_{i}"]
+            else:
+                narrowed[r] = (lo, hi, below, inside)
+        brackets = narrowed
     out = []
     for q in qs:
         pos = q * (n - 1)
         r = math.floor(pos)
-        lo_v = state[r]["value"]
-        hi_v = state[min(r + 1, n - 1)]["value"]
-        out.append(lo_v + (pos - r) * (hi_v - lo_v) if pos > r else lo_v)
+        low, high = found[r], found[min(r + 1, n - 1)]
+        out.append(low + (pos - r) * (high - low) if pos > r else low)
     return out

@@ -174,8 +174,9 @@ def profile_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density on a grid of ``points`` points, Scott's bandwidth.
 
     h = s·n^(−1/5) (s the sample deviation); the grid runs from min − 3h to
-    max + 3h. All grid points are summed in a single aggregation pass (one
-    sum per point), so no value × grid pairs are ever materialised. The
+    max + 3h. Equal values are counted first; then all grid points are summed in
+    one aggregation (one sum per point), so no value × grid pairs are ever
+    materialised. The
     bandwidth and bounds are computed first and read back as a few numbers.
     """
     x = F.col(col).cast("double")
@@ -188,8 +189,9 @@ def profile_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     lo, hi = st.mn - 3 * h, st.mx + 3 * h
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     norm = 1.0 / (st.n * h * math.sqrt(2 * math.pi))
-    sums = values.agg(*[F.sum(F.exp(-0.5 * F.pow((F.lit(g) - F.col("x")) / h, 2))).alias(f"k{i}")
-                        for i, g in enumerate(grid)])
+    counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
+    sums = counted.agg(*[F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(g) - F.col("x")) / h, 2))).alias(f"k{i}")
+                         for i, g in enumerate(grid)])
     structs = [F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"),
                         (F.col(f"k{i}") * norm).alias("density")) for i, g in enumerate(grid)]
     return sums.select(_rows(structs)).select("r.*")

@@ -89,3 +89,12 @@ def test_keyed_dedup_plans_group_limit(spark):
     from tests.conftest import sf
     df = cleaning.clean_orders(read_source(spark, sf(), "purchases"))
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_rows_without_a_key_are_all_rejected_and_spread(spark):
+    from martlake.operators.constraints import mark_primary_key
+    df = spark.createDataFrame([(None, i) for i in range(50)] + [("k", 2), ("k", 1)], "id string, v int")
+    marked = mark_primary_key(df, "id")
+    kept = [tuple(r)[:2] for r in marked.filter("_outcome = 'kept'").collect()]
+    assert kept == [("k", 1)] and marked.count() == 52
+    assert marked.filter("id IS NULL").agg({"_rank": "max"}).first()[0] == 1

@@ -190,8 +190,8 @@ def test_exact_quantiles_match_numpy_through_refinement(spark):
     df = spark.createDataFrame([(float(v),) for v in x] + [(None,)], "v double")
     qs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
     exp = np.percentile(x, [q * 100 for q in qs])
-    for limit in (100_000, 200, 20):
-        got = quantile_values(df, "v", qs, local_limit=limit, accuracy=100, grid=200)
+    for accuracy in (10_000, 100, 10):
+        got = quantile_values(df, "v", qs, accuracy=accuracy)
         assert np.allclose(got, exp, rtol=0, atol=1e-12)
     assert quantile_values(df.limit(0), "v", [0.5]) == [None]
 

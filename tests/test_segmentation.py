@@ -62,13 +62,17 @@ def test_boxcox_lambda_is_the_likelihood_maximum(spark):
     assert fit_boxcox_lambda(const, "x") == (None, None)
 
 
-def test_distributed_boxcox_agrees_with_local(spark):
-    rng = np.random.default_rng(5)
-    x = rng.gamma(2.0, 3.0, 300) + 0.5
-    df = spark.createDataFrame([(float(v),) for v in x], "x double")
-    local, _ = fit_boxcox_lambda(df, "x")
-    distributed, _ = fit_boxcox_lambda(df, "x", max_local_values=10)
-    assert abs(local - distributed) < 1e-4
+def test_boxcox_lambda_far_from_zero(spark):
+    # The 60th power of these values is evenly spread, so the best λ lies far outside the first bracket.
+    x = (1000 + np.arange(1, 400) * 10.0) ** (1 / 60)
+    lam, llf = fit_boxcox_lambda(spark.createDataFrame([(float(v),) for v in x], "x double"), "x")
+
+    def ll(l):
+        return (l - 1) * np.log(x).sum() - len(x) / 2 * np.log(((x ** l - 1) / l).var())
+    assert lam > 20 and llf == pytest.approx(ll(lam))
+    assert ll(lam) >= max(ll(lam - 0.01), ll(lam + 0.01))
+    odd = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
+    assert fit_boxcox_lambda(odd, "x") == (None, None)
 
 
 def test_standardised_features_have_unit_variance(prepared):
