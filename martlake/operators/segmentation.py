@@ -61,9 +61,9 @@ def rfm_base(orders: DataFrame, items: DataFrame, products: DataFrame, payments:
             .select(*BASE_COLUMNS).distinct())
 
 
-def _anchor(base: DataFrame) -> Column:
-    """Latest purchase date among the rows plus one day, as a scalar subquery."""
-    return base.select(F.date_add(F.max("order_purchase_timestamp"), 1)).scalar()
+def _anchor(per_person: DataFrame) -> Column:
+    """Latest of the persons' last purchase dates plus one day, as a scalar subquery."""
+    return per_person.select(F.date_add(F.max("_last"), 1)).scalar()
 
 
 def rfm_metrics(base: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def rfm_metrics(base: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("monetary"))
     return per.select("customer_unique_id",
-                      F.datediff(_anchor(base), F.col("_last")).alias("recency"),
+                      F.datediff(_anchor(per), F.col("_last")).alias("recency"),
                       "frequency", "monetary")
 
 
@@ -87,7 +87,7 @@ def rfm_metrics_order_grain(base: DataFrame, payments: DataFrame) -> DataFrame:
         F.max("order_purchase_timestamp").alias("_last"),
         F.count_distinct("order_id").alias("frequency"))
     return (per.join(paid, "customer_unique_id", "inner")
-            .select("customer_unique_id", F.datediff(_anchor(base), F.col("_last")).alias("recency"),
+            .select("customer_unique_id", F.datediff(_anchor(per), F.col("_last")).alias("recency"),
                     "frequency", "monetary"))
 
 

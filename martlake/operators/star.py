@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.dates import calendar_columns
+from martlake.operators.joins import join_per_key
 
 
-def _first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """One whole row per key, the first by ``order`` (default: the other columns)."""
     order = order if order is not None else [c for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
@@ -32,8 +33,8 @@ def dim_customer(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     customer's own city and state are replaced by the point's, NULL when the
     zip has no point.
     """
-    one_customer = _first_per_key(customers, ["customer_id"])
-    one_point = _first_per_key(geolocation, ["geolocation_zip_code_prefix"])
+    one_customer = first_per_key(customers, ["customer_id"])
+    one_point = first_per_key(geolocation, ["geolocation_zip_code_prefix"])
     joined = one_customer.join(
         one_point, one_customer.customer_zip_code_prefix == one_point.geolocation_zip_code_prefix,
         "left")
@@ -109,10 +110,10 @@ def _fact(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: Dat
                   .drop("order_purchase_timestamp"))
     # Item side: lines whose seller and product exist, with the number of
     # dim_product rows of the product as a multiplicity.
-    item_side = (items.select("order_id", "order_item_id", "product_id", "seller_id",
-                              "price", "freight_value")
-                 .join(dim_sellers.select("seller_id"), "seller_id", "left_semi")
-                 .join(_product_fanout(dim_products), "product_id", "inner"))
+    item_side = items.select("order_id", "order_item_id", "product_id", "seller_id",
+                             "price", "freight_value")
+    item_side = join_per_key(item_side, dim_sellers.select("seller_id"), "seller_id", "left_semi")
+    item_side = join_per_key(item_side, _product_fanout(dim_products), "product_id")
     # All remaining joins are on order_id, so one hash partitioning serves them all.
     joined = (item_side.join(order_side, "order_id", "inner")
               .join(payments.select("order_id", "payment_value", "payment_installments",
@@ -177,15 +178,12 @@ def sales_mart(fact: DataFrame, dim_orders: DataFrame, dim_products: DataFrame,
     therefore one item's price, and ``payment_type`` may belong to another
     payment than ``payment_value``.
     """
-    one_fact = _first_per_key(fact, ["order_id"])
-    one_order = _first_per_key(dim_orders, ["order_id"])
-    one_product = _first_per_key(dim_products, ["product_id"])
-    return (one_fact
-            .join(one_order, "order_id", "inner")
-            .join(one_product, "product_id", "inner")
-            .join(dim_customers, "customer_id", "inner")
-            .join(dim_sellers, "seller_id", "inner")
-            .join(dim_dates, "dateKey", "inner")
+    one_fact = first_per_key(fact, ["order_id"])
+    one_order = first_per_key(dim_orders, ["order_id"])
+    one_product = first_per_key(dim_products, ["product_id"])
+    widened = join_per_key(one_fact.join(one_order, "order_id", "inner"), one_product, "product_id")
+    widened = join_per_key(widened.join(dim_customers, "customer_id", "inner"), dim_sellers, "seller_id")
+    return (widened.join(dim_dates, "dateKey", "inner")
             .select(*MART_COLUMNS))
 
 

@@ -196,12 +196,6 @@ def enforce_foreign_keys_job(lake: Lake, tables: dict[str, DataFrame],
               "rows_orphaned bigint, orphan_values bigint")
 
 
-def land_sources(lake: Lake, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Convenience: bronze-land the given sources and return the bronze reads."""
-    bronze_ingest(lake, sources)
-    return {n: lake.read(BRONZE, n) for n in sources}
-
-
 __all__ = ["RELATIONAL_TABLES", "bronze_ingest", "daily_refresh", "run_silver", "run_gold",
            "run_platinum", "build_gold_table", "build_sales_mart", "enforce_primary_keys_job",
            "enforce_foreign_keys_job", "reports_frame", "bronze_report"]
@@ -256,7 +250,8 @@ class StarFrames:
         if name == "seller_delivery_performance":
             return star.seller_delivery_performance(s["clean_orders"], s["clean_order_items"])
         if name == "sales_mart":
-            return star.sales_mart(s["fact_sales"], s["dim_order"], s["dim_product"],
+            # Both facts hold the same distinct rows, so the mart skips the payment fan-out.
+            return star.sales_mart(s["fact_sales_single_payment"], s["dim_order"], s["dim_product"],
                                    s["dim_customer"], s["dim_seller"], s["dim_date"])
         raise KeyError(name)
 
