@@ -108,22 +108,11 @@ def _nonzero_entries(df: DataFrame, keep: list[str], count_vec: str,
                      weight_vec: str | None = None) -> DataFrame:
     """Non-zero buckets of a hashed count vector as ascending index / value arrays.
 
-    Each vector is turned into a dense array once per row and zipped with its
-    positions; the non-zero entries are kept in one pass, so the array
-    conversion never runs inside the per-element lambda.
+    Hashed vectors are stored sparsely, so their parts are taken as they are.
     """
-    dense = [vector_to_array(F.col(count_vec)).alias("c")]
-    if weight_vec is not None:
-        dense.append(vector_to_array(F.col(weight_vec)).alias("w"))
-    size = F.size(vector_to_array(F.col(count_vec)))
-    zipped = df.select(*keep, F.arrays_zip(F.sequence(F.lit(0), size - 1).alias("i"), *dense)
-                       .alias("_z"))
-    nonzero = zipped.select(*keep, F.filter("_z", lambda e: e["c"] != 0).alias("_nz"))
-    out = [F.transform("_nz", lambda e: e["i"]).alias("indices"),
-           F.transform("_nz", lambda e: e["c"]).alias("counts")]
-    if weight_vec is not None:
-        out[1] = F.transform("_nz", lambda e: e["w"]).alias("weights")
-    return nonzero.select(*keep, *out)
+    counts, weights = F.unwrap_udt(count_vec), F.unwrap_udt(weight_vec or count_vec)
+    return df.select(*keep, counts["indices"].alias("indices"),
+                     weights["values"].alias("weights" if weight_vec else "counts"))
 
 
 def text_hashing_tf(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:

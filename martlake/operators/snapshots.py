@@ -118,8 +118,9 @@ def timestamp_as_of(lake: Lake, layer: str, name: str, when: _dt.datetime) -> Da
 def version_changes(lake: Lake, layer: str, name: str) -> DataFrame:
     """Per version: operation, rows, columns, rows added and rows removed versus the previous one.
 
-    Rows are compared as multisets (``exceptAll``) over the columns both
-    versions share, so adding a column changes no rows. The comparisons of
+    Rows are compared as multisets over the columns both versions share, so
+    adding a column changes no rows: one grouping nets the copies of each row
+    in the two versions and gives both counts. The comparisons of
     successive versions are independent and run as concurrent Spark jobs.
     """
     log = lake.log(layer, name)
@@ -132,8 +133,10 @@ def version_changes(lake: Lake, layer: str, name: str) -> DataFrame:
         else:
             prev = frames[i - 1]
             common = [c for c in cur.columns if c in prev.columns]
-            a, b = cur.select(*common), prev.select(*common)
-            changed, removed = a.exceptAll(b).count(), b.exceptAll(a).count()
+            both = cur.select(*common, F.lit(1).alias("_n")).union(prev.select(*common, F.lit(-1)))
+            net = both.groupBy(*common).agg(F.sum("_n").alias("_n"))
+            changed, removed = net.agg(F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)),
+                                       F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0))).first()
         return (entry.version, entry.operation, entry.row_count, len(cur.columns),
                 changed, removed)
 

@@ -5,8 +5,9 @@ files of earlier writes: it puts its rows in a fresh data directory and only
 then appends one entry to the table's commit log. The log entry is the commit,
 so a write that stops half way leaves a directory nothing points at, and
 readers keep seeing the previous version in full. Each log entry is a table
-version; it lists the data directories that make up the table at that version,
-the schema, the row count, the operation and the commit time. That gives full
+version; it names the data directory that the version adds, whether that joins
+or replaces the earlier ones, the schema, the row count, the operation and the
+commit time. That gives full
 replacement, exactly-once appends, version and time travel reads, and a history
 table, all with plain Spark reads and writes.
 
@@ -33,8 +34,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("operation", T.StringType()),
     T.StructField("commit_id", T.StringType()),
-    T.StructField("data_dirs", T.ArrayType(T.StringType())),
-    T.StructField("dir_columns", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("appends", T.BooleanType()),
+    T.StructField("data_dir", T.StringType()),
+    T.StructField("dir_columns", T.ArrayType(T.StringType())),
     T.StructField("schema_json", T.StringType()),
     T.StructField("row_count", T.LongType()),
 ])
@@ -62,21 +64,29 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-# Commit logs already read or written by this process, by (root, layer, table).
-# One writer per table is assumed, so a log this process wrote is current.
-_LOG_CACHE: dict[tuple[str, str, str], list] = {}
+# Commit logs already read by this process, by (root, layer, table), each with the number
+# of log files it was read from: another writer's commit adds a file.
+_LOG_CACHE: dict[tuple[str, str, str], tuple[int, list]] = {}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether a path exists, asked of the Hadoop file system; None if that is unavailable."""
+def _file_count(spark: SparkSession, path: str) -> int | None:
+    """Number of files in a folder (0 if it is missing), asked of the Hadoop file system; None if that is unavailable."""
     try:
         jvm, jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(jsc.hadoopConfiguration()).exists(hpath))
+        fs = hpath.getFileSystem(jsc.hadoopConfiguration())
+        return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
     except Exception:  # no JVM gateway (for example a remote session): fall back to reading
         return None
 
 
+def _folders(log: list, version: int) -> list[tuple[str, tuple[str, ...]]]:
+    """The (data directory, its columns) pairs that make up a table at a version."""
+    upto = [e for e in log if e.version <= version]
+    start = max(i for i, e in enumerate(upto) if not e.appends)
+    return [(e.data_dir, tuple(e.dir_columns)) for e in upto[start:] if e.data_dir]
+
+
 class Lake:
     """A set of layer tables rooted at one shared path (any Hadoop URI)."""
 
@@ -96,17 +106,19 @@ class Lake:
     def log(self, layer: str, name: str) -> list:
         """Commit log entries of a table, oldest first (empty if it has none)."""
         key = (self.root, layer, name)
-        if key in _LOG_CACHE:
-            return list(_LOG_CACHE[key])
         path = self._log_path(layer, name)
-        if _path_exists(self.spark, path) is False:
+        files = _file_count(self.spark, path)
+        if files == 0:
             return []
+        if files is not None and key in _LOG_CACHE and _LOG_CACHE[key][0] == files:
+            return list(_LOG_CACHE[key][1])
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()
         except AnalysisException:
             return []
         entries = sorted(rows, key=lambda r: r.version)
-        _LOG_CACHE[key] = entries
+        if files is not None:
+            _LOG_CACHE[key] = (files, entries)
         return list(entries)
 
     def exists(self, layer: str, name: str) -> bool:
@@ -138,16 +150,12 @@ class Lake:
         return log[-1]
 
     # ------------------------------------------------------------------ read
-    def _read_entry(self, entry) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        if not entry.data_dirs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*entry.data_dirs)
-
     def read(self, layer: str, name: str, version: int | None = None,
              as_of: _dt.datetime | None = None) -> DataFrame:
         """Read a table whole: the latest version, a version number, or as of a time."""
-        return self._read_entry(self._entry(layer, name, version, as_of))
+        entry = self._entry(layer, name, version, as_of)
+        folders = [path for path, _ in _folders(self.log(layer, name), entry.version)]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(entry.schema_json))).parquet(*folders)
 
     def schema(self, layer: str, name: str, version: int | None = None) -> T.StructType:
         entry = self._entry(layer, name, version)
@@ -158,16 +166,15 @@ class Lake:
 
     # ----------------------------------------------------------------- write
     def _commit(self, layer: str, name: str, *, operation: str, commit_id: str,
-                data_dirs: list[str], dir_columns: list[list[str]], schema: T.StructType,
+                appends: bool, data_dir: str | None, dir_columns: list[str], schema: T.StructType,
                 row_count: int, committed_at: _dt.datetime | None, previous) -> int:
         version = 0 if previous is None else previous.version + 1
-        entry = (version, committed_at or _now(), operation, commit_id, data_dirs,
-                 dir_columns, schema.json(), int(row_count))
+        entry = (version, committed_at or _now(), operation, commit_id, appends,
+                 data_dir, dir_columns, schema.json(), int(row_count))
         (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_path(layer, name)))
-        _LOG_CACHE.pop((self.root, layer, name), None)
         if self.register:
-            self._register(layer, name, data_dirs, dir_columns, schema)
+            self._register(layer, name, _folders(self.log(layer, name), version), schema)
         return version
 
     def _write_rows(self, df: DataFrame, layer: str, name: str, commit_id: str,
@@ -236,15 +243,13 @@ class Lake:
                                   + [schema[p] for p in partition_by])
         cols = [f.name for f in schema.fields]
         if mode == "incremental" and previous is not None:
-            dirs = list(previous.data_dirs) + [path]
-            dir_cols = [list(c) for c in previous.dir_columns] + [cols]
-            total = previous.row_count + rows
+            appends, total = True, previous.row_count + rows
             op = operation or "append"
         else:
-            dirs, dir_cols, total = [path], [cols], rows
+            appends, total = False, rows
             op = operation or ("create" if previous is None else "overwrite")
-        version = self._commit(layer, name, operation=op, commit_id=attempt, data_dirs=dirs,
-                               dir_columns=dir_cols, schema=schema, row_count=total,
+        version = self._commit(layer, name, operation=op, commit_id=attempt, appends=appends,
+                               data_dir=path, dir_columns=cols, schema=schema, row_count=total,
                                committed_at=committed_at, previous=previous)
         return WriteReport(layer, name, rows, len(cols), tuple(cols), mode, version, observed)
 
@@ -263,26 +268,26 @@ class Lake:
         previous = self._entry(layer, name)
         return self._commit(layer, name, operation=operation,
                             commit_id=f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}",
-                            data_dirs=list(previous.data_dirs),
-                            dir_columns=[list(c) for c in previous.dir_columns],
+                            appends=True, data_dir=None, dir_columns=[],
                             schema=schema, row_count=previous.row_count,
                             committed_at=committed_at, previous=previous)
 
     # --------------------------------------------------------------- catalog
-    def _register(self, layer: str, name: str, data_dirs: list[str],
-                  dir_columns: list[list[str]], schema: T.StructType) -> None:
+    def _register(self, layer: str, name: str, folders: list[tuple[str, tuple[str, ...]]],
+                  schema: T.StructType) -> None:
+        """Name the table as a view, with one branch for all directories of equal columns."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        by_columns: dict[tuple[str, ...], list[str]] = {}
+        for path, cols in folders:
+            by_columns.setdefault(cols, []).append(path)
         parts = []
-        for path, cols in zip(data_dirs, dir_columns):
-            have = set(cols)
+        for cols, paths in by_columns.items():
             exprs = ", ".join(
-                (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
-                 if f.name in have else
-                 f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`")
+                f"CAST({f'`{f.name}`' if f.name in cols else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
                 for f in schema.fields)
-            parts.append(f"SELECT {exprs} FROM parquet.`{path}`")
-        if not parts:
-            return
+            parent = f"{self.table_path(layer, name)}/data/"
+            where = paths[0] if len(paths) == 1 else f"{parent}{{{','.join(p.removeprefix(parent) for p in paths)}}}"
+            parts.append(f"SELECT {exprs} FROM parquet.`{where}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS " + " UNION ALL ".join(parts))
 
 

@@ -96,3 +96,19 @@ def test_cached_query_equals_uncached(spark, lake):
     b = sorted((r.seller_id, r.n, round(r.revenue, 6)) for r in plain.collect())
     assert a == b
     assert not spark.catalog.tableExists("t_cached")
+
+
+def test_appends_by_another_process_are_seen_and_the_log_stays_short(spark, scratch_dir):
+    lake = Lake(spark, f"{scratch_dir}/shared_lake")
+    rows = spark.range(3)
+    for i in range(4):
+        lake.write(rows, "bronze_shared", "t", mode="incremental", commit_id=f"load-{i}")
+    log = spark.read.parquet(f"{lake.root}/bronze_shared/t/_log")
+    assert log.select("data_dir").distinct().count() == 4
+    assert spark.table("bronze_shared.t").count() == lake.read("bronze_shared", "t").count() == 12
+    view = spark.sql("SHOW CREATE TABLE bronze_shared.t").first()[0]
+    assert "UNION ALL" not in view
+    # What a commit of another process leaves behind: one more log file, unknown to this one's cache.
+    last = log.orderBy("version").tail(1)[0].asDict() | {"version": 4}
+    spark.createDataFrame([last], log.schema).coalesce(1).write.mode("append").parquet(f"{lake.root}/bronze_shared/t/_log")
+    assert lake.version("bronze_shared", "t") == 4

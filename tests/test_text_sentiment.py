@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -111,3 +113,14 @@ def test_lemmatize_keeps_repeated_and_null_rows(spark):
     lemmas = spark.createDataFrame([("veio", "vir")], "form string, lemma string")
     got = sorted((r.review_id, r.lemmatized) for r in s.text_lemmatize(cleaned, lemmas).collect())
     assert got == [("r1", "vir"), ("r1", "vir"), ("r3", "")]
+
+
+def test_hashed_words_by_hand(spark):
+    rows = spark.createDataFrame([(5, "a a b", ["a", "a", "b"]), (1, "a", ["a"])],
+                                 "score int, cleaned_comment string, words array<string>")
+    counts = {r.cleaned_comment: dict(zip(r.indices, r.counts)) for r in s.text_hashing_tf(rows).collect()}
+    weights = {r.cleaned_comment: dict(zip(r.indices, r.weights)) for r in s.text_tfidf(rows).collect()}
+    (a,) = counts["a"]
+    (b,) = set(counts["a a b"]) - {a}
+    assert counts == {"a a b": {a: 2.0, b: 1.0}, "a": {a: 1.0}}
+    assert weights["a"] == {a: 0.0} and weights["a a b"] == {a: 0.0, b: pytest.approx(math.log(3 / 2))}
