@@ -27,10 +27,19 @@ def drop_unusable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.rate(docs, model, "_rating").where("_rating.above_lowest >= 0.5").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, beside a number of its own, ``row``: a doc_id may be repeated or NULL."""
+    return keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near copies."""
-    first = near_copies.near_copies(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(keep(first, "kept").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """One row, that with the smallest doc_id, of each group of near copies; rows without doc_id come last."""
+    rows = numbered(docs)
+    groups = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row")
+    names = rows.select("row", "doc.doc_id", F.xxhash64("doc.text").alias("text_hash"))
+    first = names.join(groups.hint("merge"), "row").groupBy("group_id").agg(F.min_by("row", order).alias("row")).select("row")
+    return rows.join(keep(first, "kept").hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
