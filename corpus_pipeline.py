@@ -44,8 +44,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mixture takes it: half as many words again as there are, by source weights 3, 1, 2."""
-    copies = keep(mixing.mix(docs, weights=(3, 1, 2), budget=1.5).where("copies > 0").select("doc_id", "copies"), "copies")
-    return docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    rows = numbered(docs)
+    # chosen by what a row holds, so that reruns agree however the rows are numbered
+    named = rows.select("row", F.xxhash64("doc.doc_id", "doc.text").alias("doc_id"), "doc.source", "doc.text")
+    copies = keep(mixing.mix(named, weights=(3, 1, 2), budget=1.5, also=["row"]).where("copies > 0").select("row", "copies"), "copies")
+    return rows.join(copies.hint("merge"), "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,19 +94,19 @@ def fit_budget(size: np.ndarray, count: np.ndarray, budget: int, reach: int = 1
     return take
 
 
-def mix(docs: DataFrame, weights: Sequence[float], budget: float, most: int = 2, seed: int = 0, size: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float], budget: float, most: int = 2, seed: int = 0, size: Column | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Which documents a mixture takes, and how often.
 
     Returns doc_id, size (words, or the given column), source_size, target
     (both of the document's source) and copies, from 0 to ``most``; words taken are
-    size x copies. Every source's taken words come as near its target (see
+    size x copies. Columns named in ``also`` are carried over. Every source's taken words come as near its target (see
     ``targets``) as its lengths allow. Documents without words are taken once
     if their source's target is above 0. NULL is a source of its own; rows
     that repeat a doc_id are taken alike but counted each. An empty table
     gives an empty mixture. Reruns agree.
     """
     rows = docs.select("doc_id", "source", (words(F.col("text")) if size is None else size).cast("long").alias("size"),
-                       F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(RANGES)).alias("range"))
+                       F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(RANGES)).alias("range"), *also)
     rows = keep(rows, "sizes")
     ranges = keep(rows.groupBy("source", "size", "range").agg(F.count("*").alias("n")), "ranges")
     lengths = ranges.groupBy("source", "size").agg(F.sum("n").alias("n"))
@@ -134,4 +134,4 @@ def mix(docs: DataFrame, weights: Sequence[float], budget: float, most: int = 2,
     rank = Window.partitionBy("source", "size", "range").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     place = rows.withColumn("place", F.row_number().over(rank))
     return (place.alias("d").join(how.alias("h"), F.col("d.source").eqNullSafe(F.col("h.source")) & (F.col("d.size") == F.col("h.size")) & (F.col("d.range") == F.col("h.range")))
-            .select("doc_id", "d.size", "source_size", "target", (F.col("passes") + (F.col("before") + F.col("place") <= F.col("extra")).cast("int")).alias("copies")))
+            .select("doc_id", "d.size", "source_size", "target", (F.col("passes") + (F.col("before") + F.col("place") <= F.col("extra")).cast("int")).alias("copies"), *also))

@@ -16,3 +16,14 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, DOCS).repartition(3), "")
     assert left.columns == ["doc_id", "text", "source", "copies"]
     assert Counter(map(tuple, left.collect())) == Counter(rows[3:])
+
+
+def test_mixture_takes_repeated_rows_at_most_twice(spark):
+    rows = [(1, prose(1), "a", "x")] * 6 + [(i, prose(i), s, "x") for i in range(2, 8) for s in "bc"]
+    taken = Counter(map(tuple, corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS).repartition(3), "").collect()))
+    held = Counter(rows)
+    assert set(taken) <= set(held) and all(n <= 2 * held[r] for r, n in taken.items())
+    by_source = Counter()
+    for r, n in taken.items():
+        by_source[r[2]] += n
+    assert by_source == {"a": 12, "b": 5, "c": 10}
