@@ -64,9 +64,10 @@ def pack(docs: DataFrame, length: Column, sizes: Sequence[int] = (512, 1024, 204
     and at most a few part-filled sequences are lost to the split.
     """
     top = max(sizes)
-    items = (docs.select("doc_id", length.cast("long").alias("total")).where("total > 0")
-             .select("doc_id", "total", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(top).cast("long"))).alias("piece", "start"))
-             .select("doc_id", "piece", "start", F.least(F.col("total") - F.col("start"), F.lit(top)).alias("tokens")))
+    # pandas turns whole numbers beside a NULL into floats, which cannot hold every doc_id
+    items = (docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), length.cast("long").alias("total")).where("total > 0")
+             .select("doc_id", "unnamed", "total", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(top).cast("long"))).alias("piece", "start"))
+             .select("doc_id", "unnamed", "piece", "start", F.least(F.col("total") - F.col("start"), F.lit(top)).alias("tokens")))
     items = keep(items, "pieces")
     groups = items.count() // shard + 1
     items = items.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(groups)))
@@ -76,4 +77,5 @@ def pack(docs: DataFrame, length: Column, sizes: Sequence[int] = (512, 1024, 204
         where, position, final = best_fit(part["tokens"].to_numpy(), sizes, fixed_cost)
         return part.assign(sequence_id=where * groups + part["group"], capacity=final[where], position=position).drop(columns="group")
 
-    return items.groupBy("group").applyInPandas(run, "doc_id long, piece int, start long, tokens long, sequence_id long, capacity long, position long")
+    packed = items.groupBy("group").applyInPandas(run, "doc_id long, unnamed boolean, piece int, start long, tokens long, sequence_id long, capacity long, position long")
+    return packed.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).drop("unnamed")

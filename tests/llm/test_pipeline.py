@@ -27,3 +27,14 @@ def test_mixture_takes_repeated_rows_at_most_twice(spark):
     for r, n in taken.items():
         by_source[r[2]] += n
     assert by_source == {"a": 12, "b": 5, "c": 10}
+
+
+def test_rows_without_doc_id_pass_all_stages_on_the_way_to_sequences(spark):
+    rows = [(None, prose(i), "a", None) for i in range(5)] + [(None, prose(0), "a", None), (2**60 + 1, prose(6), "a", None), (3, prose(7), "a", None), (None, prose(7), "a", None)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "")
+    assert Counter(map(tuple, left.collect())) == Counter(rows[:5] + rows[6:8])
+    mixed = corpus_pipeline.mix_sources(spark, left, "")
+    taken = Counter(map(tuple, mixed.collect()))
+    assert set(taken) == set(rows[:5] + rows[6:8]) and sum(taken.values()) == 10
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in mixed.collect())
