@@ -10,6 +10,7 @@ estimate the text's code length, and the language with the shortest code wins.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,9 +61,9 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str], width: int = 512) -> None:
         self.langs, self.width = sorted(samples), width
-        letters = sorted({c for t in samples.values() for c in t.lower() if c.isalpha() and ord(c) < 1 << 16})
-        self.symbol = np.full(1 << 16, GAP, dtype=np.uint8 if len(letters) < 250 else np.uint16)
-        self.symbol[[i for i in range(1 << 16) if chr(i).isalpha()]] = RARE
+        letters = sorted({c for t in samples.values() for c in t.lower() if c.isalpha()})
+        self.symbol = np.full(sys.maxunicode + 1, GAP, dtype=np.uint8 if len(letters) < 250 else np.uint16)
+        self.symbol[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = RARE
         self.symbol[[ord(c) for c in letters]] = np.arange(FIRST, FIRST + len(letters))
         tables = [automaton(self.symbols([samples[x]])[0].tolist(), FIRST + len(letters)) for x in self.langs]
         starts = np.cumsum([0] + [len(t) for t in tables])[:-1]
@@ -78,7 +79,7 @@ class CrossParser:
         parts = [(t.lower() if isinstance(t, str) else "").encode("utf-32-le", "replace") for t in texts]
         code = np.frombuffer(b"".join(parts), dtype=np.uint32)
         text = np.repeat(np.arange(len(parts)), [len(p) // 4 for p in parts])
-        found = np.where(code < 1 << 16, self.symbol[np.minimum(code, (1 << 16) - 1)], RARE)
+        found = self.symbol[code]
         keep = (found != GAP) | np.append(True, (found[:-1] != GAP) | (text[1:] != text[:-1]))[: len(found)]
         return found[keep], text[keep]
 

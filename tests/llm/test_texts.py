@@ -48,6 +48,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["language"]["lang"] == r["extra"] and 0 <= r["language"]["score"] <= 1 for r in found)
 
 
+def test_letters_and_signs_beyond_the_basic_plane():
+    gothic = "".join(chr(0x10330 + i % 20) for i in range(60))
+    parser = langid.CrossParser({"aa": babble(["ba", "no"], 60, 1), "got": gothic})
+    found = parser.identify(["\U0001F600\U0001F680 \U0001F600", gothic[7:30], "\U0001F600 " + babble(["ba", "no"], 9, 2), "\U00020000"])
+    assert found["lang"][:3].tolist() == ["und", "got", "aa"] and found["score"][0] == 0 and found["lang"][3] != "und"
+
+
 def test_no_labelled_language(spark):
     docs = spark.createDataFrame([(1, "some words", None, None)], TEXT)
     assert langid.identify(docs, langid.train(docs)).first()["language"]["lang"] == "und"
