@@ -64,9 +64,9 @@ def write(pages: DataFrame, folder: str, date: str, least: int = 1000, chunk: in
         {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
     narrow = keep(rows.where(F.col("payload_bytes") >= least).select("page_id", "payload_digest"), "digests")
     latest = keep(narrow.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), "responses")
-    revisits = keep(narrow.join(latest, "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    revisits = keep(narrow.join(latest, "payload_digest").where("page_id <> refers_to").select("page_id", "payload_digest", "refers_to").distinct(), "revisits")
     count = F.when(F.col("refers_to").isNull(), F.greatest(F.lit(1), F.ceil(F.col("payload_bytes") / chunk))).otherwise(1)
-    pieces = (rows.join(revisits, "page_id", "left").withColumn("chunk", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)))
+    pieces = (rows.join(revisits, ["page_id", "payload_digest"], "left").withColumn("chunk", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)))
               .select("page_id", "chunk", "url", "payload_bytes", "payload_digest", "refers_to",
                       F.when(F.col("refers_to").isNull(), F.substring("payload", F.col("chunk") * chunk + 1, F.lit(chunk))).otherwise(F.lit(b"")).alias("data")))
 

@@ -93,6 +93,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(re.findall(rb"WARC-Record-ID: ", raw)) == len(pages)
 
 
+def test_archives_keep_every_payload_of_a_repeated_page(spark, tmp_path):
+    pages = [(1, "http://a/1", "x" * 1500), (1, "http://a/1", "y" * 1500), (2, "http://a/2", "x" * 1500)]
+    written = archives.write(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/warc", "2024-01-01T00:00:00Z")
+    found = sorted((r["page_id"], r["record_type"], r["refers_to"] or 0, bytes(r["data"] or b"")[:1]) for r in archives.read(written).collect())
+    assert found == [(1, "response", 0, b"y"), (1, "revisit", 2, b""), (2, "response", 0, b"x")]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_budget_is_met_as_well_as_possible(seed):
     r = np.random.default_rng(seed)
