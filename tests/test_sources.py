@@ -40,15 +40,15 @@ def test_zip_prefix_loses_leading_zero(spark, scratch_dir):
     assert row.customer_zip_code_prefix == 1037
 
 
-def _png(width, height, rgb_rows, color=2, filter_type=0):
+def _png(width, height, rgb_rows, color=2, filter_type=0, depth=8, interlace=0):
     kinds = filter_type if isinstance(filter_type, list) else [filter_type] * len(rgb_rows)
     raw = b"".join(bytes([k]) + bytes(r) for k, r in zip(kinds, rgb_rows))
 
     def chunk(kind, body):
         return struct.pack(">I", len(body)) + kind + body + struct.pack(
             ">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
-    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8,
-                                                               color, 0, 0, 0))
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth,
+                                                               color, 0, 0, interlace))
             + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
 
 
@@ -67,8 +67,26 @@ def test_png_decode_bgr_and_corrupt(spark):
     assert (b.height, b.width, b.n_channels, b.mode, bytes(b.data)) == (-1, -1, -1, -1, b"")
 
 
+def test_photos_of_other_formats(spark):
+    jvm = spark.sparkContext._jvm
+    out = jvm.java.io.ByteArrayOutputStream()
+    jvm.javax.imageio.ImageIO.write(jvm.java.awt.image.BufferedImage(3, 2, 1), "jpg", out)
+    photos = {"black.jpg": bytes(out.toByteArray()),
+              "deep.png": _png(1, 1, [[10, 0, 20, 0, 30, 0]], depth=16),
+              "deep gray.png": _png(1, 1, [[200, 7]], color=0, depth=16),
+              "deep gray alpha.png": _png(2, 1, [[200, 7, 90, 1, 100, 8, 91, 2]], color=4, depth=16),
+              "interlaced.png": _png(1, 1, [[1, 2, 3]], interlace=1)}
+    rows = [(name, dt.datetime(2022, 1, 1), len(c), c) for name, c in photos.items()]
+    listing = spark.createDataFrame(rows, SOURCE_SCHEMAS["product_photos"])
+    got = {r.origin: (r.height, r.width, bytes(r.data)) for r in images.decode_images(listing).collect()}
+    assert got == {"black.jpg": (2, 3, bytes(18)), "deep.png": (1, 1, bytes([30, 20, 10])),
+                   "deep gray.png": (1, 1, bytes([200])),
+                   "deep gray alpha.png": (1, 2, bytes([200, 100])), "interlaced.png": (1, 1, bytes([3, 2, 1]))}
+    assert images.decode_images(listing.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("filter_type", [1, 2, 3, 4, "mixed"])
-def test_png_filters_round_trip(filter_type):
+def test_png_filters_round_trip(spark, filter_type):
     # Filtered rows built here by the PNG filter definitions, then decoded.
     w, h, bpp = 7, 5, 3
     pix = [[(x * 40 + y * 7 + c * 3 + x * y * 11) % 256 for x in range(w) for c in range(bpp)]
@@ -96,7 +114,10 @@ def test_png_filters_round_trip(filter_type):
             out.append((v - pred) % 256)
         rows.append(out)
         prior = line
-    hgt, wid, ch, mode, data = images.decode_png(_png(w, h, rows, filter_type=kinds))
+    png = _png(w, h, rows, filter_type=kinds)
+    listing = spark.createDataFrame([("file:/p/1.png", dt.datetime(2022, 1, 1), len(png), png)],
+                                    SOURCE_SCHEMAS["product_photos"])
+    _, hgt, wid, ch, mode, data = images.decode_images(listing).first()
     expect = bytes(v for line in pix for x in range(w) for v in reversed(line[x * 3:x * 3 + 3]))
     assert (hgt, wid, ch, mode) == (h, w, 3, 16) and data == expect
 
