@@ -1,14 +1,12 @@
-"""Session helpers: lineage cuts through the cluster's shared checkpoint folder."""
+"""Session helpers: intermediate tables in the folder that driver and executors share, and concurrent jobs."""
 
 from __future__ import annotations
 
-import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -24,17 +22,37 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where none is set, one in the warehouse folder is set first."""
+    if checkpoint_dir(spark.range(0)) is None:
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, what: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
+
+
+def keep(df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps rescan the files, so a lost executor costs no recomputation,
+    and joins see plain rows, whose skewed partitions Spark can split.
+    """
+    path = new_folder(df.sparkSession, what)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame into the shared checkpoint folder and cut its lineage.
 
     Iterative steps (k-means, λ search, silhouette passes) then rescan the
     checkpoint instead of recomputing joins and quantiles, and a lost executor
-    only costs re-reading checkpoint files. Without a configured checkpoint
-    folder the DataFrame is returned unchanged.
+    only costs re-reading checkpoint files.
     """
-    if checkpoint_dir(df) is None:
-        log.warning("spark.checkpoint.dir is not set; lineage is not cut")
-        return df
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -1,7 +1,10 @@
-"""Plain Parquet paths: write and read tables at layer/schema/table, and partition rewrites."""
+"""Plain paths: Parquet tables at layer/schema/table, partition rewrites, and single files opened inside tasks."""
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,6 +12,12 @@ def table_location(root: str, layer: str, schema: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{schema}/{table}"
 
 
+def opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The pyarrow file system of a URI as Spark writes it (``s3a://``, ``hdfs://``, ``file:/`` or a plain path) and the path in it."""
+    uri = re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", path))
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a frame as Parquet at ``path``, replacing what an earlier write put there."""
     writer = df.write.mode("overwrite")
