@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import mixing, near_copies, packing, quality, toxicity
 from martlake.llm.queries import grades
-from martlake.llm.shared import keep
+from martlake.session import keep
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
