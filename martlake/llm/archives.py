@@ -16,23 +16,18 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.shared import keep
+from martlake.session import keep
+from martlake.sources.files import opened
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = ("page_id long, chunk int, record_type string, refers_to long, uri string, data binary, "
           "payload_bytes long, payload_digest string, last boolean")
 
 
-def opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of a URI and the path in it."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-
-
 def record_name(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
@@ -97,7 +92,7 @@ def write(pages: DataFrame, folder: str, date: str, least: int = 1000, chunk: in
 def headers(stream) -> dict[str, str]:
     """Header lines up to the empty one, names in lower case."""
     found = {}
-    while line := stream.readline(1 << 16).rstrip(b"\r\n"):
+    while line := stream.readline().rstrip(b"\r\n"):
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
     return found

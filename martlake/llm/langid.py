@@ -131,7 +131,7 @@ def train(docs: DataFrame, per_language: int = 48, passage: int = 500) -> CrossP
     ``labelled_texts``), of each a passage of ``passage`` characters from its
     middle, so the automata have a fixed greatest size.
     """
-    rows = labelled_texts(docs, docs, "lang", per_language)
+    rows = labelled_texts(docs, None, "lang", per_language)
     cut = [t[max(0, len(t) - passage) // 2 :][:passage] for t in rows["text"]]
     return CrossParser(rows.assign(text=cut).groupby("lang")["text"].agg("\n".join).to_dict())
 

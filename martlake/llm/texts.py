@@ -44,14 +44,15 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class Words:
-    """The words of several texts: runs of letters, digits and non-ASCII characters, case folded.
+    """The words of several texts: runs of letters, digits and non-ASCII characters, case folded (only A to Z with ``ascii``).
 
     ``data`` are the UTF-8 bytes of all texts, one line feed after each;
     word k is ``data[start[k]:end[k]]`` of text ``text[k]`` with hash ``key[k]``.
     """
 
-    def __init__(self, texts) -> None:
-        parts = [t.lower().encode("utf-8", "replace") if isinstance(t, str) else b"" for t in texts]
+    def __init__(self, texts, ascii: bool = False) -> None:
+        lower = (lambda t: t.encode("utf-8", "replace").lower()) if ascii else (lambda t: t.lower().encode("utf-8", "replace"))
+        parts = [lower(t) if isinstance(t, str) else b"" for t in texts]
         self.count = len(parts)
         self.data = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
         bounds = np.cumsum([0] + [len(p) + 1 for p in parts])

@@ -78,14 +78,15 @@ def test_markov_probabilities_sum_to_one():
 
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 700
-    pages = [(1, "http://a/1", big), (2, "http://a/2", big), (3, None, "short"), (4, "http://a/4", "short"), (5, "x\r\ny", None), (6, "http://a/6", ""), (7, "http://a/7", "line\r\n\r\nWARC/1.1\r\n" * 900), (-8, "http://a/8", big)]
+    pages = [(1, "http://a/1", big), (2, "http://a/2", big), (3, None, "short"), (4, "http://a/4", "short"), (5, "x\r\ny", None), (6, "http://a/" + "6" * 70_000, ""), (7, "http://a/7", "line\r\n\r\nWARC/1.1\r\n" * 900), (-8, "http://a/8", big)]
     written = archives.write(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/warc", "2024-01-01T00:00:00Z", chunk=1000)
     parts = archives.read(written, size=1000).collect()
-    for i, _, html in pages:
+    for i, url, html in pages:
         payload = (html or "").encode()
         own = sorted((r for r in parts if r["page_id"] == i), key=lambda r: r["chunk"])
         assert own[-1]["last"] and own[-1]["payload_bytes"] == len(payload) and own[-1]["payload_digest"] == hashlib.sha1(payload).hexdigest()
         revisit = html == big and i != 2
+        assert own[-1]["uri"] == re.sub(r"\s", "", url or "")
         assert (own[-1]["record_type"], own[-1]["refers_to"]) == (("revisit", 2) if revisit else ("response", None))
         assert revisit or b"".join(r["data"] for r in own) == payload
         assert all(len(r["data"] or b"") <= 1000 for r in own)
