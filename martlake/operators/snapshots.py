@@ -2,10 +2,9 @@
 
 Every change is a new table version written through :class:`Lake`: update and
 delete rewrite the rows into a fresh data folder (the folder being read is
-never overwritten), adding a column commits a wider schema over the same
+never overwritten), adding a column records a wider schema over the same
 files (existing rows read NULL), and insert appends a checked batch of rows.
-Older versions stay readable by number or by time, and the commit log doubles
-as the table's history.
+Older versions stay readable by number or by time.
 """
 
 from __future__ import annotations
@@ -123,7 +122,7 @@ def version_changes(lake: Lake, layer: str, name: str) -> DataFrame:
     in the two versions and gives both counts. The comparisons of
     successive versions are independent and run as concurrent Spark jobs.
     """
-    log = lake.log(layer, name)
+    log = lake.history(layer, name).collect()
     frames = [lake.read(layer, name, version=e.version) for e in log]
 
     def diff(i: int) -> tuple:

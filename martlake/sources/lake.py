@@ -1,17 +1,13 @@
-"""Layered lake tables: Parquet data directories plus an append-only commit log.
-
-Every table lives under ``<root>/<layer>/<name>``. A write never touches the
-files of earlier writes: it puts its rows in a fresh data directory and only
-then appends one entry to the table's commit log. The log entry is the commit,
-so a write that stops half way leaves a directory nothing points at, and
-readers keep seeing the previous version in full. Each log entry is a table
-version; it names the data directory that the version adds, whether that joins
-or replaces the earlier ones, the schema, the row count, the operation and the
-commit time. That gives full
-replacement, exactly-once appends, version and time travel reads, and a history
-table, all with plain Spark reads and writes.
-
-After each commit the table is also registered in the session catalog as a
+"""Layered lake tables: every version of a table is a list of Parquet folders.
+
+A write puts its rows in a fresh folder under ``<root>/<layer>/<table>/data``
+and then adds one row to the lake's history table, ``<root>/_history``. That row
+says which folders make up the new version, so a write that stops half way
+leaves a folder that no version names and readers keep the previous one.
+Replacing, appending, reading an old version by number or time, and the history itself are plain
+Parquet reads and writes.
+
+After each write the table is also registered in the session catalog as a
 view ``<layer>.<name>`` so it can be queried with SQL.
 
 One writer per table is assumed, as in a nightly batch.
@@ -25,21 +21,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("appends", T.BooleanType()),
-    T.StructField("data_dir", T.StringType()),
-    T.StructField("dir_columns", T.ArrayType(T.StringType())),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
+#: One row per table version. ``parts`` are Parquet folders or files, named from the table's data folder.
+HISTORY = ("version long, committed_at timestamp, operation string, load_id string, row_count long, "
+           "schema string, parts array<struct<path:string,columns:array<string>>>")
 
 
 @dataclass(frozen=True)
@@ -64,27 +52,8 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-# Commit logs already read by this process, by (root, layer, table), each with the number
-# of log files it was read from: another writer's commit adds a file.
-_LOG_CACHE: dict[tuple[str, str, str], tuple[int, list]] = {}
-
-
-def _file_count(spark: SparkSession, path: str) -> int | None:
-    """Number of files in a folder (0 if it is missing), asked of the Hadoop file system; None if that is unavailable."""
-    try:
-        jvm, jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(jsc.hadoopConfiguration())
-        return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
-    except Exception:  # no JVM gateway (for example a remote session): fall back to reading
-        return None
-
-
-def _folders(log: list, version: int) -> list[tuple[str, tuple[str, ...]]]:
-    """The (data directory, its columns) pairs that make up a table at a version."""
-    upto = [e for e in log if e.version <= version]
-    start = max(i for i, e in enumerate(upto) if not e.appends)
-    return [(e.data_dir, tuple(e.dir_columns)) for e in upto[start:] if e.data_dir]
+def _shape(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
 
 
 class Lake:
@@ -95,200 +64,178 @@ class Lake:
         self.root = root.rstrip("/")
         self.register = register
 
-    # ----------------------------------------------------------------- paths
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _log_path(self, layer: str, name: str) -> str:
-        return f"{self.table_path(layer, name)}/_log"
-
-    # ------------------------------------------------------------------- log
-    def log(self, layer: str, name: str) -> list:
-        """Commit log entries of a table, oldest first (empty if it has none)."""
-        key = (self.root, layer, name)
-        path = self._log_path(layer, name)
-        files = _file_count(self.spark, path)
-        if files == 0:
-            return []
-        if files is not None and key in _LOG_CACHE and _LOG_CACHE[key][0] == files:
-            return list(_LOG_CACHE[key][1])
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()
-        except AnalysisException:
-            return []
-        entries = sorted(rows, key=lambda r: r.version)
-        if files is not None:
-            _LOG_CACHE[key] = (files, entries)
-        return list(entries)
+    # --------------------------------------------------------------- history
+    def _history_path(self, layer: str, name: str) -> str:
+        return f"{self.root}/_history/layer={layer}/table_name={name}"
 
-    def exists(self, layer: str, name: str) -> bool:
-        return bool(self.log(layer, name))
+    def versions(self, layer: str, name: str) -> DataFrame:
+        """The history rows of one table (see ``HISTORY``)."""
+        try:
+            return self.spark.read.schema(HISTORY).parquet(self._history_path(layer, name))
+        except AnalysisException as exc:
+            raise TableNotFound(f"no table {layer}.{name} under {self.root}") from exc
 
     def history(self, layer: str, name: str) -> DataFrame:
         """Versions with commit time, operation and row count, as a DataFrame."""
+        return self.versions(layer, name).select("version", "committed_at", "operation", "row_count").orderBy("version")
+
+    def last(self, layer: str, name: str, where: Column | None = None):
+        """The latest history row of a table that satisfies ``where``, or None."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(layer, name))
-        except AnalysisException as exc:
-            raise TableNotFound(f"{layer}.{name}") from exc
-        return log.select("version", "committed_at", "operation", "row_count").orderBy("version")
-
-    def _entry(self, layer: str, name: str, version: int | None = None,
-               as_of: _dt.datetime | None = None):
-        log = self.log(layer, name)
-        if not log:
-            raise TableNotFound(f"no table {layer}.{name} under {self.root}")
-        if version is not None:
-            hits = [e for e in log if e.version == version]
-            if not hits:
-                raise TableNotFound(f"{layer}.{name} has no version {version}")
-            return hits[0]
-        if as_of is not None:
-            hits = [e for e in log if e.committed_at <= as_of]
-            if not hits:
-                raise TableNotFound(f"{layer}.{name} has no version at or before {as_of}")
-            return max(hits, key=lambda e: e.version)
-        return log[-1]
+            rows = self.versions(layer, name)
+        except TableNotFound:
+            return None
+        found = (rows if where is None else rows.where(where)).collect()
+        return max(found, key=lambda r: r.version, default=None)
 
-    # ------------------------------------------------------------------ read
-    def read(self, layer: str, name: str, version: int | None = None,
-             as_of: _dt.datetime | None = None) -> DataFrame:
-        """Read a table whole: the latest version, a version number, or as of a time."""
-        entry = self._entry(layer, name, version, as_of)
-        folders = [path for path, _ in _folders(self.log(layer, name), entry.version)]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(entry.schema_json))).parquet(*folders)
+    def exists(self, layer: str, name: str) -> bool:
+        return self.last(layer, name) is not None
+
+    def _version(self, layer: str, name: str, version: int | None = None, as_of: _dt.datetime | None = None):
+        where = F.lit(True)
+        if version is not None:
+            where = F.col("version") == version
+        elif as_of is not None:
+            where = F.col("committed_at") <= F.lit(as_of)
+        found = self.last(layer, name, where)
+        if found is None:
+            raise TableNotFound(f"no table {layer}.{name}, or no such version of it, under {self.root}")
+        return found
 
     def schema(self, layer: str, name: str, version: int | None = None) -> T.StructType:
-        entry = self._entry(layer, name, version)
-        return T.StructType.fromJson(json.loads(entry.schema_json))
+        return T.StructType.fromJson(json.loads(self._version(layer, name, version).schema))
 
     def version(self, layer: str, name: str) -> int:
-        return self._entry(layer, name).version
+        return self._version(layer, name).version
+
+    # ------------------------------------------------------------------ read
+    def _load(self, layer: str, name: str, parts: list[str], schema: str) -> DataFrame:
+        folder = f"{self.table_path(layer, name)}/data"
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*(f"{folder}/{p}" for p in parts))
+
+    def read(self, layer: str, name: str, version: int | None = None, as_of: _dt.datetime | None = None) -> DataFrame:
+        """Read a table whole: the latest version, a version number, or as of a time."""
+        found = self._version(layer, name, version, as_of)
+        return self._load(layer, name, [p.path for p in found.parts], found.schema)
 
     # ----------------------------------------------------------------- write
-    def _commit(self, layer: str, name: str, *, operation: str, commit_id: str,
-                appends: bool, data_dir: str | None, dir_columns: list[str], schema: T.StructType,
-                row_count: int, committed_at: _dt.datetime | None, previous) -> int:
+    def _add_version(self, layer: str, name: str, previous, operation: str, load_id: str, row_count: int, schema: T.StructType,
+                     parts: list[tuple[str, list[str]]], committed_at: _dt.datetime | None = None) -> int:
         version = 0 if previous is None else previous.version + 1
-        entry = (version, committed_at or _now(), operation, commit_id, appends,
-                 data_dir, dir_columns, schema.json(), int(row_count))
-        (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._log_path(layer, name)))
+        row = (version, committed_at or _now(), operation, load_id, int(row_count), schema.json(), parts)
+        self.spark.createDataFrame([row], HISTORY).coalesce(1).write.mode("append").parquet(self._history_path(layer, name))
         if self.register:
-            self._register(layer, name, _folders(self.log(layer, name), version), schema)
+            self._register(layer, name, parts, schema)
         return version
 
-    def _write_rows(self, df: DataFrame, layer: str, name: str, commit_id: str,
-                    partition_by: list[str] | None = None,
-                    metrics: list | None = None,
-                    helper_columns: list[str] | None = None) -> tuple[str, int, dict]:
-        path = f"{self.table_path(layer, name)}/data/{commit_id}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *(metrics or []))
-        if helper_columns:
-            observed = observed.drop(*helper_columns)
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    def _write_rows(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                    metrics: list | None = None, helper_columns: list[str] | None = None) -> tuple[str, int, dict]:
+        part = uuid.uuid4().hex
+        obs = Observation(f"rows_{part}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *(metrics or [])).drop(*helper_columns or [])
+        writer = observed.write.partitionBy(*partition_by) if partition_by else observed.write
+        writer.parquet(f"{self.table_path(layer, name)}/data/{part}")
         values = dict(obs.get)
-        return path, int(values.pop("_rows")), values
+        return part, int(values.pop("_rows")), values
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "full",
               operation: str | None = None, committed_at: _dt.datetime | None = None,
-              commit_id: str | None = None, partition_by: list[str] | None = None,
-              metrics: list | None = None,
-              helper_columns: list[str] | None = None) -> WriteReport:
+              load_id: str | None = None, partition_by: list[str] | None = None,
+              metrics: list | None = None, helper_columns: list[str] | None = None) -> WriteReport:
         """Write a table in mode ``full`` (replace) or ``incremental`` (append).
 
-        A full write replaces the contents atomically: readers see the old rows
-        until the commit entry lands, then only the new ones. An incremental
+        Readers see the old rows until the write is whole. An incremental
         write appends exactly the given rows; its schema must equal the
-        table's. Passing the same ``commit_id`` again (for example when a
-        stopped job is rerun) does not append the rows a second time.
+        table's. Passing the same ``load_id`` again (for example when a
+        stopped job is rerun) does not write the rows a second time.
 
         ``metrics`` are extra aggregate columns observed while the rows are
         written (``Dataset.observe``); they come back in the report without a
         second pass over the data; ``helper_columns`` are columns the metrics
         need that are dropped before writing. ``partition_by`` lays the data
-        directory out in Hive-style partitions (only for full writes).
+        folder out in Hive-style partitions (only for full writes).
         """
-        if helper_columns:
-            df_written = df.drop(*helper_columns)
-        else:
-            df_written = df
         if mode not in ("full", "incremental"):
             raise ValueError(f"mode must be 'full' or 'incremental', not {mode!r}")
-        log = self.log(layer, name)
-        previous = log[-1] if log else None
-        if commit_id is not None:
-            done = [e for e in log if e.commit_id == commit_id]
-            if done:
-                return self._report(layer, name, done[0], mode)
-        attempt = commit_id or f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        attempt_dir = f"{attempt}-{uuid.uuid4().hex[:8]}" if commit_id else attempt
-        if mode == "incremental" and previous is not None:
-            current = T.StructType.fromJson(json.loads(previous.schema_json))
-            if [(f.name, f.dataType) for f in current.fields] != \
-                    [(f.name, f.dataType) for f in df_written.schema.fields]:
-                raise ValueError(
-                    f"schema of rows appended to {layer}.{name} differs from the table: "
-                    f"{df_written.schema.simpleString()} vs {current.simpleString()}")
         if partition_by and mode == "incremental":
             raise ValueError("partitioned tables are written in full mode only")
-        path, rows, observed = self._write_rows(df, layer, name, attempt_dir,
-                                                partition_by, metrics, helper_columns)
-        schema = df_written.schema
+        done = load_id and self.last(layer, name, F.col("load_id") == load_id)
+        if done:
+            columns = T.StructType.fromJson(json.loads(done.schema)).names
+            return WriteReport(layer, name, done.row_count, len(columns), tuple(columns), mode, done.version)
+        previous = self.last(layer, name)
+        schema = df.drop(*helper_columns or []).schema
+        appends = mode == "incremental" and previous is not None
+        if appends:
+            current = T.StructType.fromJson(json.loads(previous.schema))
+            if _shape(current) != _shape(schema):
+                raise ValueError(f"schema of rows appended to {layer}.{name} differs from the table: "
+                                 f"{schema.simpleString()} vs {current.simpleString()}")
+        part, rows, observed = self._write_rows(df, layer, name, partition_by, metrics, helper_columns)
         if partition_by:
-            schema = T.StructType([f for f in schema.fields if f.name not in partition_by]
-                                  + [schema[p] for p in partition_by])
-        cols = [f.name for f in schema.fields]
-        if mode == "incremental" and previous is not None:
-            appends, total = True, previous.row_count + rows
-            op = operation or "append"
-        else:
-            appends, total = False, rows
-            op = operation or ("create" if previous is None else "overwrite")
-        version = self._commit(layer, name, operation=op, commit_id=attempt, appends=appends,
-                               data_dir=path, dir_columns=cols, schema=schema, row_count=total,
-                               committed_at=committed_at, previous=previous)
-        return WriteReport(layer, name, rows, len(cols), tuple(cols), mode, version, observed)
-
-    def _report(self, layer: str, name: str, entry, mode: str) -> WriteReport:
-        schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        cols = tuple(f.name for f in schema.fields)
-        return WriteReport(layer, name, entry.row_count, len(cols), cols, mode, entry.version)
+            schema = T.StructType([f for f in schema.fields if f.name not in partition_by] + [schema[p] for p in partition_by])
+        parts = (list(previous.parts) if appends else []) + [(part, schema.names)]
+        operation = operation or ("append" if appends else "create" if previous is None else "overwrite")
+        version = self._add_version(layer, name, previous, operation, load_id or part, rows + (previous.row_count if appends else 0),
+                                    schema, parts, committed_at)
+        return WriteReport(layer, name, rows, len(schema.names), tuple(schema.names), mode, version, observed)
+
+    def replace_keys(self, rows: DataFrame, layer: str, name: str, key: str, keys: DataFrame, load_id: str) -> None:
+        """Replace the table's rows whose ``key`` is in ``keys`` (one column of that name) by ``rows``.
+
+        Only files that hold such rows are written anew, without them; all
+        others are taken over. If there are none, this is an append. A ``load_id`` that the
+        table already holds changes nothing.
+        """
+        if self.last(layer, name, F.col("load_id") == load_id):
+            return
+        previous = self._version(layer, name)
+        table = self.read(layer, name)
+        # a file's name from the data folder on, as in ``parts``
+        inside = lambda path: F.element_at(F.split(path, f"/{name}/data/"), -1)
+        hits = table.select(key, inside(F.col("_metadata.file_path")).alias("file")).join(keys.select(key, F.lit(1).alias("hit")).distinct(), key, "left")
+        touched = {r.file: r.n for r in hits.groupBy("file").agg(F.count("*").alias("n"), F.count("hit").alias("hits")).where("hits > 0").collect()}
+        parts = []
+        for p in previous.parts:
+            if any(f == p.path or f.startswith(f"{p.path}/") for f in touched):
+                files = [f.split(f"/{name}/data/")[-1] for f in self._load(layer, name, [p.path], previous.schema).inputFiles()]
+                parts += [(f, p.columns) for f in files if f not in touched]
+            else:
+                parts.append((p.path, p.columns))
+        if touched:
+            rows = self._load(layer, name, sorted(touched), previous.schema).join(keys, key, "left_anti").select(rows.columns).unionByName(rows)
+        part, count, _ = self._write_rows(rows, layer, name)
+        self._add_version(layer, name, previous, "merge", load_id, previous.row_count - sum(touched.values()) + count,
+                          table.schema, parts + [(part, table.columns)])
 
     def replace_schema(self, layer: str, name: str, schema: T.StructType, operation: str,
                        committed_at: _dt.datetime | None = None) -> int:
-        """Commit a new version with the same data and a different schema.
+        """Add a version with the same data and a different schema.
 
         Used to add columns: files written earlier lack the new column, so it
         reads as NULL on every existing row. No data file is rewritten.
         """
-        previous = self._entry(layer, name)
-        return self._commit(layer, name, operation=operation,
-                            commit_id=f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}",
-                            appends=True, data_dir=None, dir_columns=[],
-                            schema=schema, row_count=previous.row_count,
-                            committed_at=committed_at, previous=previous)
+        previous = self._version(layer, name)
+        return self._add_version(layer, name, previous, operation, uuid.uuid4().hex, previous.row_count, schema, list(previous.parts), committed_at)
 
     # --------------------------------------------------------------- catalog
-    def _register(self, layer: str, name: str, folders: list[tuple[str, tuple[str, ...]]],
-                  schema: T.StructType) -> None:
-        """Name the table as a view, with one branch for all directories of equal columns."""
+    def _register(self, layer: str, name: str, parts: list[tuple[str, list[str]]], schema: T.StructType) -> None:
+        """Name the table as a view, with one branch for all parts of equal columns."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         by_columns: dict[tuple[str, ...], list[str]] = {}
-        for path, cols in folders:
-            by_columns.setdefault(cols, []).append(path)
-        parts = []
-        for cols, paths in by_columns.items():
+        for path, columns in parts:
+            by_columns.setdefault(tuple(columns), []).append(path)
+        branches = []
+        for columns, paths in by_columns.items():
             exprs = ", ".join(
-                f"CAST({f'`{f.name}`' if f.name in cols else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                f"CAST({f'`{f.name}`' if f.name in columns else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
                 for f in schema.fields)
-            parent = f"{self.table_path(layer, name)}/data/"
-            where = paths[0] if len(paths) == 1 else f"{parent}{{{','.join(p.removeprefix(parent) for p in paths)}}}"
-            parts.append(f"SELECT {exprs} FROM parquet.`{where}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS " + " UNION ALL ".join(parts))
+            where = paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}"
+            branches.append(f"SELECT {exprs} FROM parquet.`{self.table_path(layer, name)}/data/{where}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS " + " UNION ALL ".join(branches))
 
 
 # Expected-result SQL (DuckDB) over the landed tables: what the layer-table queries read back.

@@ -26,8 +26,8 @@ def test_full_write_replaces_and_append_is_exactly_once(spark, lake):
     lake.write(df, "bronze", "t")
     lake.write(df, "bronze", "t")
     assert lake.read("bronze", "t").count() == 3
-    lake.write(df, "bronze", "t", mode="incremental", commit_id="batch-1")
-    lake.write(df, "bronze", "t", mode="incremental", commit_id="batch-1")
+    lake.write(df, "bronze", "t", mode="incremental", load_id="batch-1")
+    lake.write(df, "bronze", "t", mode="incremental", load_id="batch-1")
     back = lake.read("bronze", "t")
     assert back.count() == 6 and back.exceptAll(df.unionAll(df)).count() == 0
     assert spark.sql("SELECT count(*) FROM bronze.t").first()[0] == 6
@@ -98,17 +98,23 @@ def test_cached_query_equals_uncached(spark, lake):
     assert not spark.catalog.tableExists("t_cached")
 
 
-def test_appends_by_another_process_are_seen_and_the_log_stays_short(spark, scratch_dir):
-    lake = Lake(spark, f"{scratch_dir}/shared_lake")
-    rows = spark.range(3)
+def test_appends_add_one_folder_each_and_two_lakes_agree(spark, scratch_dir):
+    lake, other = Lake(spark, f"{scratch_dir}/shared_lake"), Lake(spark, f"{scratch_dir}/shared_lake")
     for i in range(4):
-        lake.write(rows, "bronze_shared", "t", mode="incremental", commit_id=f"load-{i}")
-    log = spark.read.parquet(f"{lake.root}/bronze_shared/t/_log")
-    assert log.select("data_dir").distinct().count() == 4
+        (lake if i % 2 else other).write(spark.range(3), "bronze_shared", "t", mode="incremental", load_id=f"load-{i}")
+    assert [len(r.parts) for r in lake.versions("bronze_shared", "t").orderBy("version").collect()] == [1, 2, 3, 4]
     assert spark.table("bronze_shared.t").count() == lake.read("bronze_shared", "t").count() == 12
-    view = spark.sql("SHOW CREATE TABLE bronze_shared.t").first()[0]
-    assert "UNION ALL" not in view
-    # What a commit of another process leaves behind: one more log file, unknown to this one's cache.
-    last = log.orderBy("version").tail(1)[0].asDict() | {"version": 4}
-    spark.createDataFrame([last], log.schema).coalesce(1).write.mode("append").parquet(f"{lake.root}/bronze_shared/t/_log")
-    assert lake.version("bronze_shared", "t") == 4
+    assert "UNION ALL" not in spark.sql("SHOW CREATE TABLE bronze_shared.t").first()[0]
+
+
+def test_replaced_keys_touch_only_their_files(spark, lake):
+    frame = lambda rows: spark.createDataFrame(rows, "k int, v string")
+    lake.write(frame([(i, "old") for i in range(100)]).repartition(5, "k"), "silver", "r")
+    lake.replace_keys(frame([(7, "new"), (7, "newer"), (200, "new")]), "silver", "r", "k", frame([(7, ""), (200, "")]).select("k"), "night-1")
+    lake.replace_keys(frame([(8, "lost")]), "silver", "r", "k", frame([(8, "")]).select("k"), "night-1")
+    lake.replace_keys(frame([(300, "new")]), "silver", "r", "k", frame([(300, "")]).select("k"), "night-2")
+    found = sorted(map(tuple, lake.read("silver", "r").collect()))
+    assert found == sorted([(i, "old") for i in range(100) if i != 7] + [(7, "new"), (7, "newer"), (200, "new"), (300, "new")])
+    last = lake.last("silver", "r")
+    assert last.version == 2 and last.row_count == len(found) == spark.table("silver.r").count() and len(last.parts) == 6
+    assert lake.read("silver", "r", version=0).count() == 100
