@@ -78,6 +78,10 @@ class Lake:
         except AnalysisException as exc:
             raise TableNotFound(f"no table {layer}.{name} under {self.root}") from exc
 
+    def all_versions(self) -> DataFrame:
+        """The history rows of all tables, with their ``layer`` and ``table_name``."""
+        return self.spark.read.schema(f"{HISTORY}, layer string, table_name string").parquet(f"{self.root}/_history")
+
     def history(self, layer: str, name: str) -> DataFrame:
         """Versions with commit time, operation and row count, as a DataFrame."""
         return self.versions(layer, name).select("version", "committed_at", "operation", "row_count").orderBy("version")
