@@ -29,7 +29,7 @@ KEYED = {"purchases": "order_id", "order_items": "order_id", "payments": "order_
 
 def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in ``keys``, which has one column."""
-    return rows.join(keys, keys.columns[0], "left_semi")
+    return rows.join(keys, keys.columns[0], "left_semi").select(rows.columns)
 
 
 def bring_up_to_date(lake: Lake, layer: str, name: str, fresh: DataFrame, keys: DataFrame, load_id: str) -> None:

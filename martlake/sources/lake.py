@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: One row per table version. ``parts`` are Parquet folders or files, named from the table's data folder.
-HISTORY = ("version long, committed_at timestamp, operation string, load_id string, row_count long, "
-           "schema string, parts array<struct<path:string,columns:array<string>>>")
+PARTS = "array<struct<path:string,columns:array<string>>>"
+HISTORY = f"version long, committed_at timestamp, operation string, load_id string, row_count long, schema string, parts {PARTS}"
 
 
 @dataclass(frozen=True)
@@ -129,8 +129,11 @@ class Lake:
     def _add_version(self, layer: str, name: str, previous, operation: str, load_id: str, row_count: int, schema: T.StructType,
                      parts: list[tuple[str, list[str]]], committed_at: _dt.datetime | None = None) -> int:
         version = 0 if previous is None else previous.version + 1
-        row = (version, committed_at or _now(), operation, load_id, int(row_count), schema.json(), parts)
-        self.spark.createDataFrame([row], HISTORY).coalesce(1).write.mode("append").parquet(self._history_path(layer, name))
+        # built from literals: a local Python row would start a Python worker for every write
+        named = F.from_json(F.lit(json.dumps([{"path": path, "columns": list(columns)} for path, columns in parts])), PARTS)
+        row = {"version": F.lit(version).cast("long"), "committed_at": F.lit(committed_at or _now()), "operation": F.lit(operation),
+               "load_id": F.lit(load_id), "row_count": F.lit(int(row_count)).cast("long"), "schema": F.lit(schema.json()), "parts": named}
+        self.spark.range(0, 1, 1, 1).select(*(c.alias(n) for n, c in row.items())).write.mode("append").parquet(self._history_path(layer, name))
         if self.register:
             self._register(layer, name, parts, schema)
         return version

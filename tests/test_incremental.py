@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from martlake.plans import incremental, refresh
 from martlake.sources.lake import Lake
 from martlake.sources.tables import read_sources
-from tests.conftest import data_dirs
+from tests.conftest import data_dirs, sf
 
 TABLES = [(refresh.SILVER, refresh.silver_table(r)) for r, _ in refresh.SILVER_JOBS] + [(refresh.GOLD, t) for t in refresh.GOLD_TABLES]
 
 
-def split(sources, salt):
-    """Rows dealt into earlier ones and a delivery by order or customer; some orders and customers have rows in both."""
+def split(sources, both):
+    """Rows dealt into earlier ones and a delivery by order or customer; with ``both``, some orders and customers have rows in both."""
     earlier, delivery = dict(sources), {}
     for name, key in incremental.KEYED.items():
         late = F.pmod(F.xxhash64(key), F.lit(20))
-        row = F.pmod(F.xxhash64(F.lit(salt), *sources[name].columns), F.lit(2)) == 0
-        new = (late == 0) | ((late == 1) & row)
+        row = F.pmod(F.xxhash64(*sources[name].columns), F.lit(2)) == 0
+        new = (late == 0) | ((late == 1) & row & F.lit(both))
         earlier[name], delivery[name] = sources[name].where(~new), sources[name].where(new)
     return earlier, delivery
 
@@ -26,11 +26,11 @@ def same(a, b):
     return a.exceptAll(b.select(a.columns)).isEmpty() and b.select(a.columns).exceptAll(a).isEmpty()
 
 
-@pytest.mark.parametrize("folder", [data_dirs()[-1]])
-def test_equals_a_full_refresh_also_after_a_stop(spark, scratch_dir, folder, monkeypatch):
+@pytest.mark.parametrize("folder, both", [(data_dirs()[-1], True), (sf("sf0.001"), False)])
+def test_equals_a_full_refresh_also_after_a_stop(spark, scratch_dir, folder, both, monkeypatch):
     sources = read_sources(spark, folder)
-    earlier, delivery = split(sources, 1)
-    whole, lake = Lake(spark, f"{scratch_dir}/whole", register=False), Lake(spark, f"{scratch_dir}/nights", register=False)
+    earlier, delivery = split(sources, both)
+    whole, lake = (Lake(spark, f"{scratch_dir}/{name}_{both}", register=False) for name in ("whole", "nights"))
     refresh.daily_refresh(whole, sources)
     before = {(r.layer, r.table_name): r.row_count for r in refresh.daily_refresh(lake, earlier)}
 
@@ -63,7 +63,7 @@ def test_equals_a_full_refresh_also_after_a_stop(spark, scratch_dir, folder, mon
 
 
 def test_new_products_rebuild_the_layers_above(spark, scratch_dir):
-    sources = read_sources(spark, data_dirs()[0].replace("sf0.01", "sf0.001"))
+    sources = read_sources(spark, sf("sf0.001"))
     late = F.pmod(F.xxhash64("product_id"), F.lit(9)) == 0
     lake = Lake(spark, f"{scratch_dir}/goods", register=False)
     refresh.daily_refresh(lake, sources | {"products": sources["products"].where(~late)})
