@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import dashboards
+from martlake.operators import dashboards, sales
 from martlake.plans.refresh import StarFrames
 from martlake.sources.tables import read_sources
 
@@ -36,3 +36,18 @@ def category_review_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.products_bought_together(_tables(spark, folder, "order_items")["clean_order_items"])
+
+
+def price_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, "order_items", "purchases")
+    return sales.price_before_order(t["clean_order_items"], t.sources["purchases"])
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, "order_items", "purchases", "buyers", "sellers", "products", "category_names")
+    return sales.sales_cube(t["clean_order_items"], t.sources["purchases"], t.sources["buyers"], t.sources["sellers"], t["dim_product"])
+
+
+def repeat_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, "purchases", "buyers")
+    return sales.repeat_purchase_survival(t.sources["purchases"], t.sources["buyers"])
