@@ -105,61 +105,65 @@ def fit_boxcox_lambda(values: DataFrame, col: str, tol: float = 1e-6,
         pairs.unpersist()
 
 
-def quantile_values(df: DataFrame, col: str, qs: list[float],
-                    accuracy: int = 10_000) -> list[float | None]:
-    """Exact interpolated quantiles (position q·(n−1), as pandas) of a column, at any size.
+def quantile_values(df: DataFrame, col: str, qs: list[float], accuracy: int = 10_000) -> list[float | None]:
+    """The exact quantiles ``qs`` of one column (see :func:`quantiles_of_columns`)."""
+    return quantiles_of_columns(df, [col], qs, accuracy)[0]
+
+
+def quantiles_of_columns(df: DataFrame, cols: list[str], qs: list[float], accuracy: int = 10_000) -> list[list[float | None]]:
+    """Exact interpolated quantiles (position q·(n−1), as pandas) of each column, at any size.
 
     Every target rank lies in an open bracket of values. A pass sketches the
-    bracket with ``percentile_approx`` (rank error at most 1/``accuracy``) for
-    two values just around the rank, then counts the rows below and at each.
-    The rank either falls on one of the two, which is the answer, or the next
-    bracket lies beside them, thousands of times smaller. Only counts and
-    sketched values reach the driver. NULLs are ignored; an empty column gives
-    None for every q.
+    brackets with ``percentile_approx`` (rank error at most 1/``accuracy``) for
+    two values just around each rank, then counts the rows below and at each.
+    A rank either falls on one of the two, which is the answer, or the next
+    bracket lies beside them, thousands of times smaller. All columns and
+    ranks share the passes, and only counts and sketched values reach the
+    driver. NULLs are ignored; an empty column gives None for every q.
     """
-    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    x = F.col("x")
-    ranks = {r for q in qs for r in (math.floor(q * (n - 1)), min(math.floor(q * (n - 1)) + 1, n - 1))}
-    found: dict[int, float] = {}
-    # Per open rank: the values around its bracket (None = unbounded), rows up to the lower one, rows inside.
-    brackets = {r: (None, None, 0, n) for r in ranks}
+    values = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    sizes = values.agg(*[F.count(c) for c in values.columns]).first()
+    found: dict[tuple[int, int], float] = {}
+    # Per column and open rank: the values around its bracket (None = unbounded), rows up to the lower one, rows inside.
+    brackets = {(i, r): (None, None, 0, n) for i, n in enumerate(sizes) if n
+                for q in qs for r in (math.floor(q * (n - 1)), min(math.floor(q * (n - 1)) + 1, n - 1))}
     slack = 2.0 / accuracy
     while brackets:
         sketches = []
-        for r, (lo, hi, below, inside) in brackets.items():
-            within = F.lit(True)
+        for (i, r), (lo, hi, below, inside) in brackets.items():
+            x, within = F.col(f"x{i}"), F.lit(True)
             if lo is not None:
                 within &= x > lo
             if hi is not None:
                 within &= x < hi
             at = (r - below + 0.5) / inside
             sketches.append(F.percentile_approx(F.when(within, x), [max(at - slack, 0.0), min(at + slack, 1.0)],
-                                                accuracy).alias(f"p{r}"))
-        near = values.agg(*sketches).first()
-        counts = values.agg(*[c for r in brackets for i in (0, 1) for c in (
-            F.count_if(x < near[f"p{r}"][i]).alias(f"less{r}_{i}"),
-            F.count_if(x <= near[f"p{r}"][i]).alias(f"upto{r}_{i}"))]).first()
+                                                accuracy).alias(f"{i}_{r}"))
+        near = dict(zip(brackets, values.agg(*sketches).first()))
+        marks = sorted({(i, v) for (i, _), pair in near.items() for v in pair})
+        counted = values.agg(*[c for i, v in marks for c in (F.count_if(F.col(f"x{i}") < v), F.count_if(F.col(f"x{i}") <= v))]).first()
+        counts = {mark: (counted[2 * k], counted[2 * k + 1]) for k, mark in enumerate(marks)}
         narrowed = {}
-        for r, (lo, hi, below, inside) in brackets.items():
-            for i, value in enumerate(near[f"p{r}"]):
-                if r < counts[f"less{r}_{i}"]:
-                    narrowed[r] = (lo, value, below, counts[f"less{r}_{i}"] - below)
+        for (i, r), (lo, hi, below, inside) in brackets.items():
+            for value in near[i, r]:
+                less, upto = counts[i, value]
+                if r < less:
+                    narrowed[i, r] = (lo, value, below, less - below)
                     break
-                if r < counts[f"upto{r}_{i}"]:
-                    found[r] = value
+                if r < upto:
+                    found[i, r] = value
                     break
-                inside -= counts[f"upto{r}_{i}"] - below
-                lo, below = value, counts[f"upto{r}_{i}"]
+                inside -= upto - below
+                lo, below = value, upto
             else:
-                narrowed[r] = (lo, hi, below, inside)
+                narrowed[i, r] = (lo, hi, below, inside)
         brackets = narrowed
     out = []
-    for q in qs:
-        pos = q * (n - 1)
-        r = math.floor(pos)
-        low, high = found[r], found[min(r + 1, n - 1)]
-        out.append(low + (pos - r) * (high - low) if pos > r else low)
+    for i, n in enumerate(sizes):
+        out.append([])
+        for q in qs:
+            pos = q * (n - 1)
+            r = math.floor(pos)
+            low, high = (found[i, r], found[i, min(r + 1, n - 1)]) if n else (None, None)
+            out[-1].append(low + (pos - r) * (high - low) if n and pos > r else low)
     return out

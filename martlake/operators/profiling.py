@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.stats import approx_quantiles, quantile_values
+from martlake.functions.stats import approx_quantiles, quantile_values, quantiles_of_columns
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -89,7 +89,7 @@ def profile_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
     Moments come from one aggregation pass; quartiles from the distributed
-    exact quantile search (:func:`martlake.functions.stats.quantile_values`).
+    exact quantile search (:func:`martlake.functions.stats.quantiles_of_columns`).
     """
     cols = cols or numeric_columns(df)
     aggs = []
@@ -98,7 +98,7 @@ def profile_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"),
                  F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
                  F.max(x).alias(f"_hi{i}")]
-    quarts = [quantile_values(df, c, [0.25, 0.5, 0.75]) for c in cols]
+    quarts = quantiles_of_columns(df, cols, [0.25, 0.5, 0.75])
     structs = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
         F.col(f"_a{i}").alias("mean"),
@@ -204,7 +204,7 @@ def profile_box_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame
     outlier counts from two aggregation passes over all columns at once.
     """
     cols = cols or numeric_columns(df)
-    qs = [quantile_values(df, c, [0.25, 0.5, 0.75]) for c in cols]
+    qs = quantiles_of_columns(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")

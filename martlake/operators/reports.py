@@ -126,13 +126,19 @@ def sample_rows(df: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
     whatever the partitioning. The final ``orderBy().limit()`` keeps n rows
     per task before the merge.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    row_hash = F.xxhash64(F.lit(seed), *df.columns).alias("_row")
+    # First over hashes alone: only rows that can be drawn are read whole and shuffled.
+    drawn = _smallest_keys(df.select(row_hash), ["_row"], n).select("_row").distinct()
+    rows = df.select("*", row_hash).join(F.broadcast(drawn), "_row", "left_semi").select(*df.columns, "_row")
+    return _smallest_keys(rows, rows.columns, n).select(df.columns)
+
+
+def _smallest_keys(rows: DataFrame, cols: list[str], n: int) -> DataFrame:
+    """The n row occurrences with the smallest keys, which depend on ``_row`` and the number of equal rows."""
     scale = float(1 << 53)
 
     def uniform(k):
-        return (F.pmod(F.xxhash64(row_hash, k), F.lit(1 << 53)) + 0.5) / scale
+        return (F.pmod(F.xxhash64("_row", k), F.lit(1 << 53)) + 0.5) / scale
 
     def step(acc, k):
         remaining = (F.col("_c") - k + 1).cast("double")
@@ -142,7 +148,7 @@ def sample_rows(df: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
     start = F.struct(F.array().cast("array<double>").alias("keys"), F.lit(0.0).alias("u"))
     keys = F.aggregate(F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int")),
                        start, step)["keys"]
-    return (counted.select(*cols, F.explode(keys).alias("_key"))
+    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).select(*cols, F.explode(keys).alias("_key"))
             .orderBy("_key", *cols).limit(n).drop("_key"))
 
 

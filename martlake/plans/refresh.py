@@ -54,10 +54,15 @@ def reports_frame(spark: SparkSession, reports: list[WriteReport]) -> DataFrame:
 
 
 # ----------------------------------------------------------------- bronze
-def bronze_ingest(lake: Lake, sources: dict[str, DataFrame], mode: str = "full") -> list[WriteReport]:
-    """Land each source table unchanged in bronze (replace in full, append in incremental mode)."""
+def bronze_ingest(lake: Lake, sources: dict[str, DataFrame], mode: str = "full", load_id: str | None = None) -> list[WriteReport]:
+    """Land each source table unchanged in bronze (replace in full, append in incremental mode).
+
+    A load that stopped is run again under the same ``load_id``: tables that it has written already are passed over.
+    """
+    if mode == "incremental" and load_id is None:
+        raise ValueError("an incremental load needs a load_id, so that it can be run again")
     return run_concurrently([
-        (lambda n=name, d=df: _log_report(lake.write(d, BRONZE, n, mode=mode)))
+        (lambda n=name, d=df: _log_report(lake.write(d, BRONZE, n, mode=mode, load_id=load_id)))
         for name, df in sources.items()])
 
 
