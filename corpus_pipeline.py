@@ -14,17 +14,25 @@ from martlake.llm import mixing, near_copies, packing, quality, toxicity
 from martlake.llm.queries import grades
 from martlake.session import keep
 
+#: Permitted lengths of training sequences, in words.
+SIZES = (512, 1024, 2048, 4096, 8192)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is below 0.3."""
+    """Documents whose toxicity is below 0.3, repeated rows and those without text included."""
     net = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, net, "_toxicity").where("_toxicity < 0.3").select(docs.columns)
+    return toxicity.score(apart(docs), net, "score").where("score < 0.3").select("doc.*")
 
 
 def drop_unusable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier than not above the lowest grade."""
+    """Documents that are likelier than not above the lowest grade; NULL and blank texts go."""
     model = quality.train(docs, grades(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return quality.rate(docs, model, "_rating").where("_rating.above_lowest >= 0.5").select(docs.columns)
+    return quality.rate(apart(docs), model, "rating").where("rating.above_lowest >= 0.5").select("doc.*")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc`` beside its text, so that new columns cannot clash with those of ``docs``."""
+    return docs.select(F.struct("*").alias("doc"), "text")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -52,8 +60,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's words lie in training sequences of 512 to 8192 words."""
-    return packing.pack(docs, mixing.words(F.col("text")))
+    """One row for each training sequence of at most 8192 words: its text, and the documents that the text is made of.
+
+    ``capacity`` is the permitted length the sequence was given and ``tokens``
+    the words it holds. ``documents`` lists, in order, the doc_id (NULL if it
+    has none) of every piece, where it starts in its document and how many
+    words it has; ``doc_ids`` has their doc_ids alone. White space within a piece stays; pieces are parted by an empty line. Documents without words have no place.
+    """
+    rows = numbered(docs)
+    placed = packing.pack(rows.select(F.col("row").alias("doc_id"), "doc.text"), mixing.words(F.col("text")), SIZES).withColumnRenamed("doc_id", "row")
+    # long texts are cut once, before they meet the places of their pieces
+    cut = F.regexp_extract_all("doc.text", F.lit(f"(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{1,{max(SIZES)}}}+"), F.lit(0))
+    pieces = rows.select("row", "doc.doc_id", F.posexplode(cut).alias("piece", "text"))
+    parts = F.struct("position", "row", "doc_id", "start", "tokens", "text")
+    found = placed.join(pieces.hint("merge"), ["row", "piece"]).groupBy("sequence_id", "capacity").agg(F.array_sort(F.collect_list(parts)).alias("parts"), F.sum("tokens").alias("tokens"))
+    return found.select("sequence_id", "capacity", "tokens", F.array_join(F.transform("parts", lambda p: p.text), "\n\n").alias("text"),
+                        F.transform("parts", lambda p: F.struct(p.doc_id.alias("doc_id"), p.start.alias("start"), p.tokens.alias("tokens"))).alias("documents"),
+                        F.transform("parts", lambda p: p.doc_id).alias("doc_ids"))
 
 
 STAGES = [
