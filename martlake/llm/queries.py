@@ -18,9 +18,9 @@ def fold(parts: int, held: int) -> Column:
 
 
 def grades(labels: DataFrame) -> DataFrame:
-    """Ratings from 0 to 2: unusable text, usable text with insults, clean text."""
+    """Ratings from 0 to 2: unusable text, usable text with insults, clean text; NULL where a label that decides is missing."""
     usable, toxic = F.col("quality") == 1, F.col("toxic") == 1
-    return labels.select("doc_id", F.when(~usable, 0).when(usable & toxic, 1).when(usable, 2).alias("grade"))
+    return labels.select("doc_id", F.when(~usable, 0).when(usable & toxic, 1).when(usable & ~toxic, 2).alias("grade"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,4 +37,49 @@ def test_rows_without_doc_id_pass_all_stages_on_the_way_to_sequences(spark):
     taken = Counter(map(tuple, mixed.collect()))
     assert set(taken) == set(rows[:5] + rows[6:8]) and sum(taken.values()) == 10
     packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
-    assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in mixed.collect())
+    assert Counter(i for r in packed for i in r["doc_ids"]) == Counter(r["doc_id"] for r in mixed.collect())
+
+
+def test_sequences_hold_the_text_of_every_document_once(spark):
+    long = prose(9, 20_000)
+    rows = [(1, prose(1, 600), "a", "x")] * 2 + [(None, "  no\tid ", "a", "x"), (3, long, "b", None), (4, None, "a", "x"), (5, " \n ", "a", "x"), (6, "é", None, "x")]
+    found = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(rows, DOCS).repartition(3), "").collect()
+    words = Counter(w for r in rows for w in (r[1] or "").split())
+    assert Counter(w for r in found for w in r.text.split()) == words
+    assert sum(r.tokens for r in found) == sum(words.values()) and all(len(r.text.split()) == r.tokens <= r.capacity <= 8192 for r in found)
+    pieces = {}
+    for r in found:
+        at = 0
+        assert r.doc_ids == [d.doc_id for d in r.documents]
+        for d in r.documents:
+            pieces.setdefault(d.doc_id, []).append((d.start, r.text.split()[at:at + d.tokens]))
+            at += d.tokens
+    assert sorted(len(p) for p in pieces.values()) == [1, 1, 2, 3] and pieces[None] == [(0, ["no", "id"])]
+    assert sum((w for _, w in sorted(pieces[3])), []) == long.split()
+
+
+def labelled(tmp_path, spark, docs, labels):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    return spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+
+def test_filters_keep_clean_rows_whatever_their_columns(spark, tmp_path):
+    # Made-up texts: insults are one invented word, unusable texts one repeated letter.
+    clean, toxic, junk = ([(k + i, t, "a", "x") for i in range(60)] for k, t in ((0, None), (100, "you zorgo zorgo"), (200, "q q q q q q q q")))
+    clean = [(i, prose(i % 7, 12), s, c) for i, _, s, c in clean]
+    docs = spark.createDataFrame(clean + toxic + junk + [clean[3]] * 3 + [(None, clean[4][1], None, None), (999, None, "a", "x")], DOCS)
+    docs = docs.withColumnsRenamed({"source": "rating", "copies": "score"})
+    docs = labelled(tmp_path, spark, docs, [(r[0], int(r[0] < 200), int(100 <= r[0] < 200)) for r in clean + toxic + junk])
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    ids = Counter(r.doc_id for r in left.collect())
+    assert ids[3] == 4 and ids[None] == 1 and ids[999] == 1 and sum(ids[r[0]] for r in clean) == 63 and not any(ids[r[0]] for r in toxic)
+    left = corpus_pipeline.drop_unusable(spark, docs, str(tmp_path))
+    ids = Counter(r.doc_id for r in left.collect())
+    assert left.columns == docs.columns and ids[3] == 4 and ids[None] == 1 and not ids[999] and not any(ids[r[0]] for r in junk)
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    labelled(tmp_path, spark, spark.createDataFrame([], DOCS), [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
