@@ -11,12 +11,15 @@ and choosing which windows of a toxic document the label speaks of.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.sampling import labelled_texts
+from martlake.llm.sampling import labelled_rows
 from martlake.llm.scoring import add_scores
 from martlake.llm.texts import Words, slices, text_lengths
 
@@ -237,9 +240,19 @@ def fit(texts: list[str], labels: np.ndarray, width: int = 32, step: int = 24, r
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Network:
-    """Fit on at most ``per_class`` toxic and as many other documents (see ``labelled_texts``)."""
-    rows = labelled_texts(docs, labels, "toxic", per_class)
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    """Fit on about ``per_class`` toxic and as many other documents (see ``labelled_rows``).
+
+    The sample, whose size is bounded, is fitted in one task, so the driver only ever holds the weights.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values("doc_id")
+        yield pd.DataFrame({"weights": [pickle.dumps(fit(rows["text"].tolist(), rows["toxic"].to_numpy()).w)]})
+
+    found = labelled_rows(docs, labels, "toxic", per_class).repartition(1).mapInPandas(run, "weights binary").first()
+    net = fit([], np.zeros(0))
+    if found:
+        net.w = pickle.loads(found["weights"])
+    return net
 
 
 def score(docs: DataFrame, net: Network, into: str = "score", text: str = "text") -> DataFrame:

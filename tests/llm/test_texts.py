@@ -10,7 +10,7 @@ import pytest
 
 from martlake.llm import langid, near_copies, quality, toxicity
 from martlake.llm.components import components
-from martlake.llm.sampling import labelled_texts
+from martlake.llm.sampling import labelled_rows
 
 TEXT = "doc_id long, text string, lang string, extra string"
 
@@ -173,9 +173,10 @@ def test_labelled_texts_draw_from_usable_rows_only(spark):
     docs = [(i, f"text {i}", "a", "") for i in range(300)] + [(i, "long " * 9, "b", "") for i in range(300, 400)] + [(i, None, "b", "") for i in range(400, 500)]
     docs += [(500, "short", "b", "")] * 40 + [(501, "two", "b", ""), (501, "texts", "b", ""), (None, "no id", "b", ""), (502, "", "b", ""), (503, "no label", None, "")]
     docs = spark.createDataFrame(docs, TEXT)
-    rows = labelled_texts(docs, None, "lang", 32, max_chars=20)
+    drawn = lambda docs, labels, label: labelled_rows(docs, labels, label, 32, max_chars=20).toPandas().sort_values("doc_id")
+    rows = drawn(docs, None, "lang")
     assert 16 <= (rows["lang"] == "a").sum() <= 48
     assert rows[rows["lang"] == "b"][["doc_id", "text"]].values.tolist() == [[500, "short"], [501, "texts"], [502, ""]]
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (2, 1), (9999, 1), (300, 1), (3, None), (None, 1)], "doc_id long, toxic int")
-    assert labelled_texts(docs, labels, "toxic", 32, max_chars=20).values.tolist() == [[1, "text 1", 0], [2, "text 2", 1]]
-    assert labelled_texts(docs.limit(0), labels, "toxic", 32).empty
+    assert drawn(docs, labels, "toxic").values.tolist() == [[1, "text 1", 0], [2, "text 2", 1]]
+    assert drawn(docs.limit(0), labels, "toxic").empty
