@@ -60,23 +60,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each training sequence of at most 8192 words: its text, and the documents that the text is made of.
+    """The text of training sequences of at most 8192 words, one row for each piece of a document in one.
 
-    ``capacity`` is the permitted length the sequence was given and ``tokens``
-    the words it holds. ``documents`` lists, in order, the doc_id (NULL if it
-    has none) of every piece, where it starts in its document and how many
-    words it has; ``doc_ids`` has their doc_ids alone. White space within a piece stays; pieces are parted by an empty line. Documents without words have no place.
+    The pieces of a ``sequence_id``, in the order of ``position``, are its text.
+    ``capacity`` is the permitted length the sequence was given. ``start`` and
+    ``tokens`` say which words of its document a piece holds; white space
+    within it stays. A document without doc_id keeps NULL there, one that is
+    repeated is packed each time, and one without words has no place.
     """
     rows = numbered(docs)
     placed = packing.pack(rows.select(F.col("row").alias("doc_id"), "doc.text"), mixing.words(F.col("text")), SIZES).withColumnRenamed("doc_id", "row")
     # long texts are cut once, before they meet the places of their pieces
     cut = F.regexp_extract_all("doc.text", F.lit(f"(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{1,{max(SIZES)}}}+"), F.lit(0))
     pieces = rows.select("row", "doc.doc_id", F.posexplode(cut).alias("piece", "text"))
-    parts = F.struct("position", "row", "doc_id", "start", "tokens", "text")
-    found = placed.join(pieces.hint("merge"), ["row", "piece"]).groupBy("sequence_id", "capacity").agg(F.array_sort(F.collect_list(parts)).alias("parts"), F.sum("tokens").alias("tokens"))
-    return found.select("sequence_id", "capacity", "tokens", F.array_join(F.transform("parts", lambda p: p.text), "\n\n").alias("text"),
-                        F.transform("parts", lambda p: F.struct(p.doc_id.alias("doc_id"), p.start.alias("start"), p.tokens.alias("tokens"))).alias("documents"),
-                        F.transform("parts", lambda p: p.doc_id).alias("doc_ids"))
+    return placed.join(pieces.hint("merge"), ["row", "piece"]).select("sequence_id", "capacity", "position", "doc_id", "piece", "start", "tokens", "text")
 
 
 STAGES = [
