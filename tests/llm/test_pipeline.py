@@ -37,7 +37,7 @@ def test_rows_without_doc_id_pass_all_stages_on_the_way_to_sequences(spark):
     taken = Counter(map(tuple, mixed.collect()))
     assert set(taken) == set(rows[:5] + rows[6:8]) and sum(taken.values()) == 10
     packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
-    assert Counter(i for r in packed for i in r["doc_ids"]) == Counter(r["doc_id"] for r in mixed.collect())
+    assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in mixed.collect())
 
 
 def test_sequences_hold_the_text_of_every_document_once(spark):
@@ -45,17 +45,14 @@ def test_sequences_hold_the_text_of_every_document_once(spark):
     rows = [(1, prose(1, 600), "a", "x")] * 2 + [(None, "  no\tid ", "a", "x"), (3, long, "b", None), (4, None, "a", "x"), (5, " \n ", "a", "x"), (6, "é", None, "x")]
     found = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(rows, DOCS).repartition(3), "").collect()
     words = Counter(w for r in rows for w in (r[1] or "").split())
-    assert Counter(w for r in found for w in r.text.split()) == words
-    assert sum(r.tokens for r in found) == sum(words.values()) and all(len(r.text.split()) == r.tokens <= r.capacity <= 8192 for r in found)
-    pieces = {}
-    for r in found:
-        at = 0
-        assert r.doc_ids == [d.doc_id for d in r.documents]
-        for d in r.documents:
-            pieces.setdefault(d.doc_id, []).append((d.start, r.text.split()[at:at + d.tokens]))
-            at += d.tokens
-    assert sorted(len(p) for p in pieces.values()) == [1, 1, 2, 3] and pieces[None] == [(0, ["no", "id"])]
-    assert sum((w for _, w in sorted(pieces[3])), []) == long.split()
+    assert Counter(w for r in found for w in r.text.split()) == words and all(len(r.text.split()) == r.tokens for r in found)
+    sequences = {}
+    for r in sorted(found, key=lambda r: r.position):
+        assert r.position == sum(p.tokens for p in sequences.setdefault((r.sequence_id, r.capacity), []))
+        sequences[r.sequence_id, r.capacity].append(r)
+    assert all(sum(p.tokens for p in pieces) <= capacity <= 8192 for (_, capacity), pieces in sequences.items())
+    assert Counter(r.doc_id for r in found) == {1: 2, None: 1, 3: 3, 6: 1}
+    assert sum((r.text.split() for r in sorted(found, key=lambda r: r.start) if r.doc_id == 3), []) == long.split()
 
 
 def labelled(tmp_path, spark, docs, labels):
