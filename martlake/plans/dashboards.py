@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import dashboards, sales
+from martlake.operators import dashboards, places, sales
 from martlake.plans.refresh import StarFrames
 from martlake.sources.tables import read_sources
 
@@ -51,3 +51,8 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder, "purchases", "buyers")
     return sales.repeat_purchase_survival(t.sources["purchases"], t.sources["buyers"])
+
+
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, "buyers", "sellers", "geolocation")
+    return places.nearest_sellers(t["clean_customers"], t["clean_sellers"], t["clean_geolocation"])
