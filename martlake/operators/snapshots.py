@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import decimal
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.session import run_concurrently
+from martlake.session import keep, run_concurrently
 from martlake.sources.lake import Lake
 
 
@@ -100,6 +101,27 @@ def insert_checked(lake: Lake, layer: str, name: str, rows: Sequence[Sequence[ob
                       committed_at=committed_at).version
 
 
+def merge(lake: Lake, layer: str, name: str, delivery: DataFrame, key: str) -> int:
+    """Take over changed and new rows by ``key``; returns the new version.
+
+    A row whose key is delivered gets all values of the delivered row, a
+    delivered row with a new key is added, and all others stay. Only files that
+    hold delivered keys are rewritten. Exact repeats in a delivery count once, so merging
+    it again changes no row. A delivery with other columns than the
+    table, without a key somewhere or with two different rows for one key
+    raises ValueError before anything is written.
+    """
+    wanted, given = lake.schema(layer, name), dict(delivery.dtypes)
+    if given != {f.name: f.dataType.simpleString() for f in wanted.fields}:
+        raise ValueError(f"columns of the delivery differ from {layer}.{name}: {delivery.schema.simpleString()} vs {wanted.simpleString()}")
+    rows = keep(delivery.select(wanted.names).distinct(), "delivery")
+    bad = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    if bad:
+        raise ValueError(f"delivery for {layer}.{name} has {bad['count']} different rows for {key} {bad[key]!r}")
+    lake.replace_keys(rows, layer, name, key, rows.select(key), uuid.uuid4().hex)
+    return lake.version(layer, name)
+
+
 def history(lake: Lake, layer: str, name: str) -> DataFrame:
     """version, committed_at, operation and row_count of every version."""
     return lake.history(layer, name)

@@ -118,3 +118,21 @@ def test_replaced_keys_touch_only_their_files(spark, lake):
     last = lake.last("silver", "r")
     assert last.version == 2 and last.row_count == len(found) == spark.table("silver.r").count() and len(last.parts) == 6
     assert lake.read("silver", "r", version=0).count() == 100
+
+
+def test_merge_by_key(spark, lake):
+    shape = "k string, n int"
+    lake.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], shape), "silver", "merged")
+    delivery = spark.createDataFrame([("b", 20), ("c", None), ("b", 20)], shape)
+    values = lambda version=None: sorted(map(tuple, lake.read("silver", "merged", version).collect()), key=repr)
+    assert snapshots.merge(lake, "silver", "merged", delivery, "k") == 1
+    assert values() == [("a", 1), ("b", 20), ("c", None), (None, 3)]
+    assert snapshots.merge(lake, "silver", "merged", delivery, "k") == 2 and values() == values(1)
+    assert values(0) == [("a", 1), ("b", 2), (None, 3)]
+    for bad in ([("a", 5), ("a", 6)], [(None, 1)]):
+        with pytest.raises(ValueError):
+            snapshots.merge(lake, "silver", "merged", spark.createDataFrame(bad, shape), "k")
+    with pytest.raises(ValueError):
+        snapshots.merge(lake, "silver", "merged", delivery.withColumn("n", F.lit("x")), "k")
+    assert snapshots.merge(lake, "silver", "merged", delivery.limit(0), "k") == 3 and values() == values(1)
+    assert [r.row_count for r in lake.history("silver", "merged").collect()] == [3, 4, 4, 4]
