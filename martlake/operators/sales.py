@@ -19,7 +19,7 @@ SKETCH = 14
 CUBE = ["month", "category", "customer_state", "seller_state"]
 
 
-def _sales(items: DataFrame, purchases: DataFrame) -> DataFrame:
+def dated_lines(items: DataFrame, purchases: DataFrame) -> DataFrame:
     """Item lines of known orders, with the order's earliest purchase date as ``sold_on`` and its customer."""
     orders = purchases.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("sold_on"), F.min("customer_id").alias("customer_id"))
     return items.join(orders, "order_id")
@@ -35,7 +35,7 @@ def price_before_order(items: DataFrame, purchases: DataFrame) -> DataFrame:
     previous_sold_on, previous_price and price_change are NULL; price_change is also
     NULL after a price of 0.
     """
-    sales = _sales(items, purchases)
+    sales = dated_lines(items, purchases)
     days = Window.partitionBy("product_id").orderBy("sold_on")
     prices = sales.where("sold_on IS NOT NULL").groupBy("product_id", "sold_on").agg(F.min("price").alias("low")).select(
         "product_id", "sold_on", F.lag("sold_on").over(days).alias("previous_sold_on"), F.lag("low").over(days).alias("previous_price"))
@@ -57,7 +57,7 @@ def sales_cube(items: DataFrame, purchases: DataFrame, buyers: DataFrame, seller
     """
     one = lambda rows, key, value: rows.groupBy(key).agg(F.min(value).alias(value))
     people = buyers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"), F.min("customer_unique_id").alias("person"))
-    lines = _sales(items, purchases).withColumn("month", F.trunc("sold_on", "month"))
+    lines = dated_lines(items, purchases).withColumn("month", F.trunc("sold_on", "month"))
     lines = join_per_key(lines, people, "customer_id", "left")
     lines = join_per_key(lines, one(sellers, "seller_id", "seller_state"), "seller_id", "left")
     lines = join_per_key(lines, one(dim_products, "product_id", "product_category_name_english"), "product_id", "left")
