@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import dashboards, places, sales
+from martlake.operators import dashboards, places, sales, sequences
 from martlake.plans.refresh import StarFrames
 from martlake.sources.tables import read_sources
 
@@ -56,3 +56,8 @@ def repeat_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder, "buyers", "sellers", "geolocation")
     return places.nearest_sellers(t["clean_customers"], t["clean_sellers"], t["clean_geolocation"])
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, "order_items", "purchases", "buyers", "products", "category_names")
+    return sequences.purchase_sequences(sequences.purchase_steps(t["clean_order_items"], t.sources["purchases"], t.sources["buyers"], t["dim_product"]))
