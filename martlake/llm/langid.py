@@ -23,8 +23,8 @@ from martlake.llm.texts import slices, text_lengths
 PAD, GAP, RARE, FIRST = 0, 1, 2, 3
 
 
-def automaton(symbols: list[int], size: int) -> np.ndarray:
-    """Transitions (state x symbol) of the suffix automaton, -1 where no substring goes on; state 0 is the empty string."""
+def automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """For each state of the suffix automaton, the state that each symbol leads to; state 0 is the empty string."""
     step: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
     for s in symbols:
@@ -50,10 +50,43 @@ def automaton(symbols: list[int], size: int) -> np.ndarray:
                 p = link[p]
             q = twin
         link[new] = q
-    table = np.full((len(step), size), -1, dtype=np.int32)
-    for state, ways in enumerate(step):
-        table[state, list(ways)] = list(ways.values())
-    return table
+    return step
+
+
+class Ways:
+    """Where each state leads on each symbol, in a table that grows with the transitions, not with the alphabet.
+
+    The rows of all states lie over each other in one long row, each shifted so
+    that its entries fall on free places. An entry names its state, so a lookup
+    tells its own entries from those of others.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], size: int) -> None:
+        room = 4 * sum(map(len, steps)) + 1
+        stride = next(n for n in range(int(room * 0.618) + 1, 2 * room + 2) if math.gcd(n, room) == 1)
+        taken, self.shift, at = bytearray(room + size), np.zeros(len(steps), dtype=np.int64), 0
+        place, owner, to = [], [], []
+        for state in sorted(range(len(steps)), key=lambda x: -len(steps[x])):
+            for _ in range(100):
+                at = (at + stride) % room
+                if not any(taken[at + symbol] for symbol in steps[state]):
+                    break
+            else:  # hardly ever: a stretch of its own at the end
+                at = len(taken)
+                taken.extend(bytes(size))
+            self.shift[state] = at
+            for symbol, target in steps[state].items():
+                taken[at + symbol] = 1
+                place.append(at + symbol)
+                owner.append(state)
+                to.append(target)
+        self.owner, self.to = (np.full(len(taken), -1, dtype=np.int32) for _ in range(2))
+        self.owner[place], self.to[place] = owner, to
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The state each one leads to, -1 where no phrase goes on."""
+        at = self.shift[state] + symbol
+        return np.where(self.owner[at] == state, self.to[at], -1)
 
 
 class CrossParser:
@@ -62,16 +95,19 @@ class CrossParser:
     def __init__(self, samples: dict[str, str], width: int = 512) -> None:
         self.langs, self.width = sorted(samples), width
         letters = sorted({c for t in samples.values() for c in t.lower() if c.isalpha()})
-        self.symbol = np.full(sys.maxunicode + 1, GAP, dtype=np.uint8 if len(letters) < 250 else np.uint16)
+        self.symbol = np.full(sys.maxunicode + 1, GAP, dtype=np.min_scalar_type(FIRST + len(letters)))
         self.symbol[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = RARE
         self.symbol[[ord(c) for c in letters]] = np.arange(FIRST, FIRST + len(letters))
-        tables = [automaton(self.symbols([samples[x]])[0].tolist(), FIRST + len(letters)) for x in self.langs]
-        starts = np.cumsum([0] + [len(t) for t in tables])[:-1]
+        size, steps = FIRST + len(letters), []
+        self.first = np.full((len(self.langs), size), -1, dtype=np.int64)
+        for first, lang in zip(self.first, self.langs):
+            start = len(steps)
+            steps += [{symbol: start + to for symbol, to in ways.items()} for ways in automaton(self.symbols([samples[lang]])[0].tolist())]
+            first[list(steps[start])] = list(steps[start].values())
         # a last state from which nothing goes on: before the text, and after a letter that no phrase holds
-        none = np.full((1, FIRST + len(letters)), -1, dtype=np.int32)
-        self.step = np.concatenate([*(np.where(t >= 0, t + k, -1).astype(np.int32) for t, k in zip(tables, starts)), none])
-        self.first = self.step[starts]
-        self.step[:, PAD] = np.arange(len(self.step))
+        self.end = len(steps)
+        self.first[self.first < 0] = self.end
+        self.ways = Ways([*steps, {}], size)
         self.bits = np.array([math.log2(max(2, len(samples[x]))) for x in self.langs])
 
     def symbols(self, texts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -97,16 +133,13 @@ class CrossParser:
         place = np.arange(len(text)) - first[text]
         grid = np.zeros((self.width, int(lanes.sum())), dtype=np.int64)
         grid[place % self.width, first_lane[text] + place // self.width] = found
-        ways, size = self.step.ravel(), self.step.shape[1]
-        end = len(self.step) - 1
-        fresh = np.where(self.first >= 0, self.first, end)
-        state = np.full((len(self.langs), grid.shape[1]), end)
+        state = np.full((len(self.langs), grid.shape[1]), self.end)
         count = np.zeros(state.shape, dtype=np.int64)
         for column in grid:
-            to = ways[state * size + column]
+            to = np.where(column == PAD, state, self.ways.follow(state, column))
             stuck = to < 0
             count += stuck
-            state = np.where(stuck, fresh[:, column], to)
+            state = np.where(stuck, self.first[:, column], to)
         total = np.zeros((len(texts), len(self.langs)), dtype=np.int64)
         np.add.at(total, np.repeat(np.arange(len(texts)), lanes), count.T)
         return total, letters

@@ -61,6 +61,16 @@ def test_no_labelled_language(spark):
     assert langid.identify(docs, langid.train(docs)).first()["language"]["lang"] == "und"
 
 
+def test_large_alphabets_stay_small():
+    # made-up text over 5,000 different letters; a row of all letters for each state would take a gigabyte
+    r = random.Random(2)
+    text = "".join(chr(0x4E00 + int(5000 * r.random() ** 3)) for _ in range(24_000))
+    parser = langid.CrossParser({"wide": text, "aa": babble(["ba", "no"], 60, 1)})
+    assert parser.ways.owner.nbytes + parser.ways.to.nbytes < 4_000_000
+    phrases, letters = parser.phrases([text[700:900], "bano"])
+    assert phrases[0].tolist() == [200, 1] and letters.tolist() == [200, 4]
+
+
 def test_gradients_match_differences():
     net = toxicity.Network(5, 4, 3)
     r = np.random.default_rng(0)
