@@ -118,6 +118,13 @@ def _brute_silhouette(x, lab):
     return float(np.mean(s))
 
 
+def test_silhouette_blocks_do_not_grow_with_the_points():
+    # Each point is sent once per block, so more blocks for more points would make the data sent grow with their square.
+    assert seg._blocks(40_000, 12, 1_000_000) == 5
+    assert seg._blocks(400_000, 12, 1_000_000) == seg._blocks(4_000_000, 12, 1_000_000) == 7
+    assert seg._blocks(40_000_000, 12, 1_000_000) == 40
+
+
 def test_silhouette_exact_and_sampled_match_brute_force(spark):
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(c, 0.5, (40, 3)) for c in (0, 3, 6)])
