@@ -10,7 +10,7 @@ from martlake.operators import segmentation as seg
 from martlake.plans import segmentation as job
 from martlake.plans.refresh import StarFrames
 from martlake.sources.tables import RELATIONAL_TABLES, read_sources
-from tests.conftest import sf
+from tests.conftest import plan_text, sf
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,18 @@ def test_rfm_metrics_hand_case(spark):
     assert (got["u2"].recency, got["u2"].frequency, got["u2"].monetary) == (10, 1, 0.0)
 
 
+def test_purchase_rows_are_not_sent_again_to_drop_repeats_and_are_built_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        base = job.rfm_from_silver(StarFrames(read_sources(spark, sf(), RELATIONAL_TABLES)))
+        sent = [line for line in plan_text(base).splitlines() if "hashpartitioning(" in line]
+        assert sent and not any("customer_unique_id" in line and "product_category_name_english" in line for line in sent)
+        assert "Join" not in plan_text(seg.rfm_metrics(base))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_outlier_fences_hand_case(spark):
     vals = list(range(1, 21)) + [1000]
     df = spark.createDataFrame([(str(i), v, 1, float(v)) for i, v in enumerate(vals)],
