@@ -21,6 +21,12 @@ def lake(spark, scratch_dir, request):
     return Lake(spark, f"{scratch_dir}/lake_{request.node.name}")
 
 
+def test_tables_are_stored_with_zstd(spark, lake):
+    lake.write(spark.range(3), "bronze", "ids")
+    files = lake.read("bronze", "ids").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_full_write_replaces_and_append_is_exactly_once(spark, lake):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
     lake.write(df, "bronze", "t")
