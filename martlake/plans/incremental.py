@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.operators import cleaning, star
+from martlake.operators.joins import only
 from martlake.plans.refresh import (BRONZE, GOLD, GOLD_TABLES, MART_TABLE, PLATINUM, SILVER, SILVER_JOBS, run_gold, run_platinum,
                                     run_silver, silver_table)
 from martlake.session import keep, run_concurrently
@@ -27,11 +28,6 @@ from martlake.sources.tables import RELATIONAL_TABLES
 KEYED = {"purchases": "order_id", "order_items": "order_id", "payments": "order_id", "order_reviews": "order_id", "buyers": "customer_id"}
 
 
-def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in ``keys``, which has one column."""
-    return rows.join(keys, keys.columns[0], "left_semi").select(rows.columns)
-
-
 def bring_up_to_date(lake: Lake, layer: str, name: str, fresh: DataFrame, keys: DataFrame, load_id: str) -> None:
     """Make the table's rows of ``keys`` equal to ``fresh``, writing only keys whose rows differ.
 
@@ -74,8 +70,8 @@ def update_gold(lake: Lake, keys: dict[str, DataFrame], load_id: str) -> None:
     silver = {rule: lake.read(SILVER, silver_table(rule)) for rule, _ in SILVER_JOBS}
     orders, customers = keys["order_id"], keys["customer_id"]
     buyers = only(silver["clean_customers"], customers)
-    zips = buyers.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct()
-    reviews = only(silver["clean_reviews"], orders).select("review_id").distinct()
+    zips = keep(buyers.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct(), "delivered-zips")
+    reviews = keep(only(silver["clean_reviews"], orders).select("review_id").distinct(), "delivered-reviews")
     calendar = star.dim_date(silver["purchase_dates"])
     dimensions = {
         "dim_customer": (star.dim_customer(buyers, only(silver["clean_geolocation"], zips)), customers),
@@ -88,8 +84,9 @@ def update_gold(lake: Lake, keys: dict[str, DataFrame], load_id: str) -> None:
     # an order's rows also change with its customer
     reached = keep(orders.union(only(silver["clean_orders"], customers).select("order_id")).distinct(), "reached-orders")
     gold = {name: lake.read(GOLD, name) for name in ("dim_order", "dim_product", "dim_customer", "dim_seller", "dim_date")}
-    gold["dim_order"] = only(gold["dim_order"], reached)
     lines = [only(silver[rule], reached) for rule in ("clean_orders", "clean_order_items", "clean_payments", "clean_reviews")]
+    their_customers = keep(lines[0].select("customer_id").distinct(), "reached-customers")
+    gold["dim_order"], gold["dim_customer"] = only(gold["dim_order"], reached), only(gold["dim_customer"], their_customers)
     bring_up_to_date(lake, GOLD, "fact_sales", star.fact_sales(*lines, *gold.values()), reached, load_id)
     mart = star.sales_mart(only(lake.read(GOLD, "fact_sales"), reached), *gold.values())
     bring_up_to_date(lake, PLATINUM, MART_TABLE, mart, reached, load_id)
